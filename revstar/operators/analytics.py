@@ -154,3 +154,44 @@ def product_summary(current: DataFrame, current_products: DataFrame) -> DataFram
         F.min("reviewDate").alias("first_review_date"),
         F.max("reviewDate").alias("last_review_date"))
     return per.join(_labels(current_products, "title", "brand", "category"), "asin", "left")
+
+
+def batch_summary(wh) -> DataFrame:
+    """Per load batch: lines in, staged, quarantined, fact keys inserted and
+    updated, product records, products new and changed (zeros when none).
+
+    Every measure is a count per batch; they are tagged, unioned and
+    aggregated once, then attached to the schedule.
+    """
+    c = F.col
+
+    def per_batch(df, name, batch_col="batch_id"):
+        return df.groupBy(c(batch_col).alias("batch_id")).agg(F.count(F.lit(1)).alias("n")) \
+            .withColumn("measure", F.lit(name))
+
+    first_fact = wh.fact_by_batch.withColumn(
+        "_first", F.min("batch_id").over(Window.partitionBy("reviewer_rating_pk")))
+    first_version = wh.dimension_events.groupBy("asin").agg(F.min("batch_id").alias("batch_id"))
+    closed = (wh.product_dim.filter(~c("is_current"))
+              .join(F.broadcast(wh.exports.batches.select("batch_id", c("loaded_at").alias("end_date"))),
+                    "end_date"))
+    parts = [
+        per_batch(wh.exports.reviews, "review_lines"),
+        per_batch(wh.staged_reviews, "staged_reviews"),
+        per_batch(wh.review_quarantine, "quarantined_reviews"),
+        per_batch(first_fact.filter(c("_first") == c("batch_id")), "fact_keys_inserted"),
+        per_batch(first_fact.filter(c("_first") < c("batch_id")), "fact_keys_updated"),
+        per_batch(wh.exports.products, "product_records"),
+        per_batch(first_version, "products_new"),
+        per_batch(closed.select("batch_id", "asin").distinct(), "products_changed"),
+    ]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    names = ["review_lines", "staged_reviews", "quarantined_reviews", "fact_keys_inserted",
+             "fact_keys_updated", "product_records", "products_new", "products_changed"]
+    wide = tagged.groupBy("batch_id").agg(
+        *[F.sum(F.when(c("measure") == n, c("n"))).alias(n) for n in names])
+    sched = wh.exports.batches.select("batch_id", "loaded_at")
+    return sched.join(wide, "batch_id", "left").select(
+        "batch_id", "loaded_at", *[F.coalesce(c(n), F.lit(0)).cast("bigint").alias(n) for n in names])

@@ -134,26 +134,34 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 def quality_report(wh) -> DataFrame:
     """Every check after a load, one line each: failing count and verdict."""
-    rows = row_count_difference(wh.exports, wh.staged_reviews, wh.staged_products)
+    return quality_report_from(wh.exports, wh.staged_reviews, wh.staged_products,
+                               wh.review_quarantine, wh.fact, wh.product_dim)
+
+
+def quality_report_from(exports, staged_reviews: DataFrame, staged_products: DataFrame,
+                        review_quarantine: DataFrame, fact: DataFrame,
+                        product_dim: DataFrame) -> DataFrame:
+    """The ten checks over explicit tables, as ``quality_report``."""
+    rows = row_count_difference(exports, staged_reviews, staged_products)
     counts = rows.select(
         F.when(F.col("table_name") == "review_export", F.lit("review_row_count"))
         .otherwise(F.lit("metadata_row_count")).alias("check_name"),
         F.col("record_count_difference").alias("failing_count"))
-    distinct = distinct_counts(wh.exports, wh.staged_reviews, wh.staged_products)
+    distinct = distinct_counts(exports, staged_reviews, staged_products)
     distinct_counts_rows = distinct.select(
         F.when(F.col("column_name") == "reviewerID", F.lit("reviewer_distinct_count"))
         .otherwise(F.lit("metadataid_distinct_count")).alias("check_name"),
         (F.col("external_distinct") - F.col("staged_distinct")).alias("failing_count"))
-    nulls = null_key_count(wh.exports.reviews, wh.staged_reviews).select(
+    nulls = null_key_count(exports.reviews, staged_reviews).select(
         F.inline(F.array(
             F.struct(F.lit("null_keys_external").alias("check_name"),
                      F.col("null_count_external").alias("failing_count")),
             F.struct(F.lit("null_keys_staged").alias("check_name"),
                      F.col("null_count_staged").alias("failing_count")))))
     report = (counts.unionByName(distinct_counts_rows).unionByName(nulls)
-              .unionByName(_count(check_orphans(wh.fact, wh.product_dim), "orphan_fact_products"))
-              .unionByName(_count(check_range(wh.staged_reviews), "rating_out_of_range"))
-              .unionByName(_count(duplicate_products(wh.staged_products), "duplicate_product_ids"))
-              .unionByName(_count(wh.review_quarantine, "review_quarantine")))
+              .unionByName(_count(check_orphans(fact, product_dim), "orphan_fact_products"))
+              .unionByName(_count(check_range(staged_reviews), "rating_out_of_range"))
+              .unionByName(_count(duplicate_products(staged_products), "duplicate_product_ids"))
+              .unionByName(_count(review_quarantine, "review_quarantine")))
     return report.select("check_name", F.col("failing_count").cast("bigint").alias("failing_count"),
                          (F.col("failing_count") == 0).alias("passed"))

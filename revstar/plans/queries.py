@@ -16,7 +16,11 @@ from ..operators import quality as Q
 from ..operators import staging as S
 from ..operators import star
 from ..schemas import PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
-from ..sources.tables import read_exports
+from ..session import apply_settings, scratch_path
+from ..sources import csv as C
+from ..sources.store import TableStore, write_table
+from ..sources.tables import RawExports, read_exports
+from . import pipeline as P
 from .warehouse import Warehouse
 
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM.fields]
@@ -340,3 +344,61 @@ def reviewers_lost_in_staging(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks, one line each with its failing count."""
     return Q.quality_report(_wh(spark, folder))
+
+
+# ------------------------------------------------------------------ load runs
+
+
+def full_refresh_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild every table from the exports into a store; return the category report."""
+    root = root or scratch_path(spark, "full-refresh")
+    store = P.full_refresh(spark, read_exports(spark, folder), root)
+    return R.order_metrics(store.read("metrics_category"), "category")
+
+
+def incremental_batch_load(spark: SparkSession, folder: str, batch: int = 4,
+                           root: str | None = None) -> DataFrame:
+    """Load one batch onto the stored state of the earlier batches; return the fact."""
+    root = root or scratch_path(spark, "incremental")
+    exports = read_exports(spark, folder)
+    store = TableStore(spark, root)
+    if store.last_committed() is None and batch > 1:
+        earlier = F.col("batch_id") < batch
+        P.full_refresh(spark, RawExports(exports.reviews.filter(earlier),
+                                         exports.products.filter(earlier),
+                                         exports.batches.filter(earlier)), root)
+    loaded_at = dict(P.schedule_rows(exports.batches))[batch]
+    P.load_batch(store, exports, batch, loaded_at)
+    return store.read("fact", columns=star.FACT_COLUMNS)
+
+
+def rerun_batch_idempotent(spark: SparkSession, folder: str, batch: int = 4,
+                           root: str | None = None) -> DataFrame:
+    """Load batches up to ``batch``, load that batch again; return the product dimension."""
+    root = root or scratch_path(spark, "rerun")
+    exports = read_exports(spark, folder)
+    P.run_loads(spark, exports, root, through=batch)
+    return P.rerun_last_batch(spark, exports, root).read("product_dim")
+
+
+def partitioned_review_fact_write(spark: SparkSession, folder: str,
+                                  path: str | None = None) -> DataFrame:
+    """Write the fact partitioned by day and clustered by product; rows per partition."""
+    path = path or scratch_path(spark, "fact-by-day")
+    apply_settings(spark)
+    write_table(_wh(spark, folder).fact, path, partition_by="date_value", cluster_by="asin")
+    return (spark.read.parquet(path).groupBy("date_value")
+            .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: lines arrived, staged, quarantined; fact keys and versions added or changed."""
+    return A.batch_summary(_wh(spark, folder))
+
+
+def metrics_csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the category report as CSV with a header and read it back."""
+    path = path or scratch_path(spark, "metrics-csv")
+    report = monthly_rating_by_category(spark, folder)
+    C.write_csv(report, path)
+    return C.read_csv_typed(spark, path, report.schema)

@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", os.environ.get("REVSTAR_DRIVER_MEMORY", "8g")))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
@@ -37,9 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Pin the settings that change results (time zone, ANSI mode)."""
+    """Pin the settings that change results (time zone, ANSI mode).
+
+    Partition discovery of a day-partitioned table is spread over as many
+    tasks as the cluster has cores rather than one task per folder.
+    """
     for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
         spark.conf.set(key, SESSION_SETTINGS[key])
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(max(1, spark.sparkContext.defaultParallelism)))
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..session import apply_settings
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,8 @@ def read_exports(spark: SparkSession, folder: str) -> RawExports:
     Selecting the declared columns by name keeps the scans pruned to what
     each job reads and fails early if an export lost a column.
     """
+    apply_settings(spark)
+
     def pick(name, schema):
         df = read_table(spark, folder, name)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
