@@ -99,11 +99,11 @@ def full_refresh(spark: SparkSession, exports: RawExports, root: str,
 
 
 def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
-               null_safe: bool = False) -> dict[str, str]:
+               null_safe: bool = False, publish: bool = False) -> dict[str, str]:
     """Apply one batch to the newest committed state and commit the result.
 
-    Running a batch against a state that already includes it changes
-    nothing: dates are insert-only, unchanged products keep their version
+    With ``publish`` the monthly reports are rewritten too. Running a batch
+    against a state that already includes it changes nothing: dates are insert-only, unchanged products keep their version
     and an upsert of the same rows rewrites the same values.
     """
     spark = store.spark
@@ -132,7 +132,7 @@ def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
         dim = M.scd2_initial_load(staged_p, loaded_at)
         fact = rows
     paths.update(_write_state(store, batch, {"date_dim": dates, "product_dim": dim, "fact": fact}))
-    paths.update(_reports(store, batch, paths, raw, publish=False))
+    paths.update(_reports(store, batch, paths, raw, publish=publish))
     store.commit(batch, paths)
     return paths
 

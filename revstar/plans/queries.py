@@ -13,6 +13,8 @@ from ..operators import maintenance as M
 from ..operators import analytics as A
 from ..operators import metrics as R
 from ..operators import quality as Q
+from ..operators import similarity as SIM
+from ..operators import sketches as K
 from ..operators import staging as S
 from ..operators import star
 from ..schemas import PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
@@ -402,3 +404,40 @@ def metrics_csv_export(spark: SparkSession, folder: str, path: str | None = None
     report = monthly_rating_by_category(spark, folder)
     C.write_csv(report, path)
     return C.read_csv_typed(spark, path, report.schema)
+
+
+# ------------------------------------------------------------------ approximate and similarity
+
+
+def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per review month over current reviews."""
+    cur = _wh(spark, folder).current_reviews.withColumn(
+        "year_month", F.date_format("reviewDate", "yyyy-MM"))
+    return K.approx_distinct_by(cur, "year_month", "reviewerID").withColumnRenamed(
+        "approx_distinct", "approx_reviewers")
+
+
+def approx_review_length_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of review length per category."""
+    wh = _wh(spark, folder)
+    texts = wh.current_reviews.filter(F.col("reviewText").isNotNull())
+    per = (texts.groupBy("asin", F.length("reviewText").alias("length"))
+           .agg(F.count(F.lit(1)).alias("_n")))
+    labelled = (per.join(wh.current_products.select("asin", "category"), "asin", "left")
+                .select("category", F.explode(F.array_repeat(F.col("length"), F.col("_n").cast("int")))
+                        .alias("length")))
+    q = K.length_quantiles(labelled, "category")
+    return q.select("category", "reviews", F.get(F.col("_q"), 0).cast("bigint").alias("p50_length"),
+                    F.get(F.col("_q"), 1).cast("bigint").alias("p90_length"))
+
+
+def approx_top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k products with the most current reviews."""
+    return K.top_counts(_wh(spark, folder).current_reviews, "asin", k, "est_reviews")
+
+
+def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of staged reviews whose texts are near copies."""
+    pairs = SIM.near_duplicate_pairs(_wh(spark, folder).staged_reviews, "row_index", "reviewText")
+    return pairs.select(F.col("id_a").alias("row_index_a"), F.col("id_b").alias("row_index_b"),
+                        "jaccard")
