@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from ..operators import maintenance as M
 from ..operators import analytics as A
 from ..operators import metrics as R
+from ..operators import graph as G
+from ..operators import models as ML
 from ..operators import quality as Q
 from ..operators import similarity as SIM
 from ..operators import sketches as K
 from ..operators import staging as S
 from ..operators import star
 from ..schemas import PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
-from ..session import apply_settings, scratch_path
+from ..session import apply_settings, scratch_path, shared_root
 from ..sources import csv as C
 from ..sources.store import TableStore, write_table
 from ..sources.tables import RawExports, read_exports
@@ -441,3 +443,43 @@ def near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     pairs = SIM.near_duplicate_pairs(_wh(spark, folder).staged_reviews, "row_index", "reviewText")
     return pairs.select(F.col("id_a").alias("row_index_a"), F.col("id_b").alias("row_index_b"),
                         "jaccard")
+
+
+# ------------------------------------------------------------------ product graph
+
+
+def related_product_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the also-bought graph."""
+    edges, nodes = G.also_bought_edges(read_exports(spark, folder).products)
+    return G.connected_components(edges, nodes)
+
+
+def related_product_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank over the directed also-bought graph."""
+    edges, nodes = G.also_bought_edges(read_exports(spark, folder).products)
+    return G.pagerank(edges, nodes)
+
+
+# ------------------------------------------------------------------ models
+
+
+def rating_from_text_model(spark: SparkSession, folder: str, train_through: int = 5) -> DataFrame:
+    """Train on current reviews of early batches, predict ratings of later ones."""
+    shared_root(spark)
+    cur = (_wh(spark, folder).current_reviews.filter(F.col("overall").between(1, 5))
+           .select("row_index", "batch_id", "reviewText", "summary", "overall").checkpoint())
+    model = ML.rating_model(cur.filter(F.col("batch_id") <= train_through))
+    return ML.predict_ratings(model, cur.filter(F.col("batch_id") > train_through))
+
+
+def category_from_title_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest a top category for current products whose category is 'Not Mapped'."""
+    wh = _wh(spark, folder)
+    latest = (wh.staged_products.groupBy("asin")
+              .agg(F.max_by("description", F.struct("batch_id", S.metadata_number(F.col("metadataid"))))
+                   .alias("description")))
+    shared_root(spark)
+    products = wh.current_products.join(latest, "asin", "left").checkpoint()
+    known = products.filter(F.col("category") != "Not Mapped")
+    model = ML.category_model(known)
+    return ML.predict_categories(model, products.filter(F.col("category") == "Not Mapped"))
