@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from .. import functions as X
 from ..schemas import PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
-from .staging import latest_record_per_product
+from .staging import DIMENSION_SOURCE_COLUMNS, latest_record_per_product
 
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM.fields]
 VERSION_TYPE = T.StructType([f for f in PRODUCT_DIM.fields if f.name != "asin"])
@@ -76,7 +76,7 @@ def _version(row: Column, start: Column) -> Column:
 def initial_load_rows(staged_metadata: DataFrame) -> DataFrame:
     """Per asin, the staged record with the greatest metadataid, as dimension
     attributes; the staged price keeps its sign and NULL."""
-    latest = latest_record_per_product(staged_metadata)
+    latest = latest_record_per_product(staged_metadata.select(*DIMENSION_SOURCE_COLUMNS))
     return latest.select("batch_id", "asin", "title", "price", F.col("imurl").alias("image_url"),
                          "brand", F.col("categories").alias("category"))
 

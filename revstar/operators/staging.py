@@ -116,6 +116,11 @@ def stage_product_metadata(cleaned: DataFrame) -> DataFrame:
             }))
 
 
+# Staged product columns that the product dimension is loaded from.
+DIMENSION_SOURCE_COLUMNS = ["batch_id", "asin", "metadataid", "title", "price", "imurl", "brand",
+                            "categories"]
+
+
 def metadata_number(c: Column) -> Column:
     """A metadata record id compared as a number."""
     return c.cast("decimal(38,0)")
@@ -129,6 +134,8 @@ def latest_record_per_product(staged: DataFrame) -> DataFrame:
     """
     cols = [n for n in staged.columns if n not in ("batch_id", "asin")]
     rec = F.struct(*[F.col(n) for n in cols])
+    # Callers select only the columns they need first: a struct inside an
+    # aggregate keeps every field it names, so it would defeat scan pruning.
     return (staged.groupBy("batch_id", "asin")
             .agg(F.max_by(rec, metadata_number(F.col("metadataid"))).alias("_r"))
             .select("batch_id", "asin", *[F.col(f"_r.{n}").alias(n) for n in cols]))
@@ -160,7 +167,7 @@ def standardize_products(staged: DataFrame, batches: DataFrame) -> DataFrame:
     of the staged attributes.
     """
     c = F.col
-    latest = latest_record_per_product(staged)
+    latest = latest_record_per_product(staged.select(*DIMENSION_SOURCE_COLUMNS))
     schedule = F.broadcast(batches.select("batch_id", c("loaded_at").alias("dw_ingest_timestamp")))
     return (latest.join(schedule, "batch_id", "left")
             .select(

@@ -230,3 +230,24 @@ def test_top_brand_trends(spark, odd):
 def test_exact_rounding_tie():
     assert brute.round_half_away(Fraction(37, 8)) == 4.63
     assert brute.round_half_away(Fraction(-37, 8)) == -4.63
+
+
+def test_changed_and_new_products(spark, odd):
+    path, data = odd
+    std = brute.standardize(data)
+    batches = sorted(b["batch_id"] for b in data["load_batches"])
+    want_changed, want_new, seen = [], [], set()
+    for b in batches:
+        rows = [r for r in std if r["batch_id"] == b]
+        if b > batches[0]:
+            cur = {v["asin"]: v for v in brute.scd2(data, through=b - 1) if v["is_current"]}
+            for r in rows:
+                if r["asin"] not in seen:
+                    want_new.append({"batch_id": b, "asin": r["asin"]})
+                if r["asin"] in cur:
+                    diff = [k for k in brute.TRACKED if brute.differs(cur[r["asin"]][k], r[k], False)]
+                    if diff:
+                        want_changed.append({"batch_id": b, "asin": r["asin"], "changed_columns": diff})
+        seen |= {r["asin"] for r in rows}
+    assert_same(q.changed_products_in_batch(spark, path), want_changed)
+    assert_same(q.new_products_in_batch(spark, path), want_new)
