@@ -14,17 +14,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hashed feature space: review texts are long and varied; product titles,
+# descriptions and brands are short, and the category model has one weight
+# vector per category, so it uses a smaller space.
 HASH_FEATURES = 1 << 18
+CATEGORY_HASH_FEATURES = 1 << 16
 
 
 def _text(*cols: str) -> Column:
     return F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
 
 
-def _features(input_col: str = "text") -> list:
+def _features(input_col: str = "text", num_features: int = HASH_FEATURES) -> list:
     return [RegexTokenizer(inputCol=input_col, outputCol="_tokens", pattern=r"[^\p{L}\p{N}']+",
                            toLowercase=True),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=HASH_FEATURES),
+            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2)]
 
 
@@ -52,13 +56,13 @@ def predict_ratings(model, rows: DataFrame) -> DataFrame:
                          .alias("predicted_rating"))
 
 
-def category_model(train: DataFrame, reg: float = 0.01, iterations: int = 60):
+def category_model(train: DataFrame, reg: float = 0.01, iterations: int = 30):
     """Fit top category from title, description and brand."""
     data = train.select(_text("title", "description", "brand").alias("text"), "category")
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=reg, maxIter=iterations)
-    return Pipeline(stages=[indexer, *_features(), lr]).fit(data)
+    return Pipeline(stages=[indexer, *_features(num_features=CATEGORY_HASH_FEATURES), lr]).fit(data)
 
 
 def predict_categories(model, rows: DataFrame) -> DataFrame:
