@@ -251,3 +251,37 @@ def test_changed_and_new_products(spark, odd):
         seen |= {r["asin"] for r in rows}
     assert_same(q.changed_products_in_batch(spark, path), want_changed)
     assert_same(q.new_products_in_batch(spark, path), want_new)
+
+
+def test_batch_load_summary(spark, odd):
+    path, data = odd
+    la = brute.loaded_at(data)
+    staged = brute.stage_reviews(data)
+    quarantine = brute.validation_errors(data)
+    facts = brute.fact_rows(data)
+    first_fact = {}
+    for f in sorted(facts, key=lambda f: f["batch_id"]):
+        first_fact.setdefault(f["reviewer_rating_pk"], f["batch_id"])
+    latest = brute.latest_per_batch_asin(brute.stage_products(data))
+    first_seen = {}
+    for (b, a) in sorted(latest):
+        first_seen.setdefault(a, b)
+    dim = brute.scd2(data)
+    at_batch = {v: k for k, v in la.items()}
+    want = []
+    for b in sorted(la):
+        want.append({
+            "batch_id": b, "loaded_at": la[b],
+            "review_lines": sum(1 for r in data["review_export"] if r["batch_id"] == b),
+            "staged_reviews": sum(1 for r in staged if r["batch_id"] == b),
+            "quarantined_reviews": sum(1 for r in quarantine if r["batch_id"] == b),
+            "fact_keys_inserted": sum(1 for f in facts if f["batch_id"] == b
+                                      and first_fact[f["reviewer_rating_pk"]] == b),
+            "fact_keys_updated": sum(1 for f in facts if f["batch_id"] == b
+                                     and first_fact[f["reviewer_rating_pk"]] < b),
+            "product_records": sum(1 for r in data["product_export"] if r["batch_id"] == b),
+            "products_new": sum(1 for a, fb in first_seen.items() if fb == b),
+            "products_changed": len({v["asin"] for v in dim
+                                     if not v["is_current"] and at_batch.get(v["end_date"]) == b}),
+        })
+    assert_same(q.batch_load_summary(spark, path), want)
