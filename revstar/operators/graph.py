@@ -1,9 +1,8 @@
 """The also-bought graph: connected components and PageRank as Spark jobs.
 
 Both are iterative: every round is a join of the edge list with the current
-node values and a grouped aggregate. Every few rounds the node values are
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor repeats at most a few rounds.
+node values and a grouped aggregate. Each round's values are written to the
+shared folder, so lineage stays short and a lost executor repeats one round.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import python_literal_as_json
 from ..operators.staging import metadata_number
+from ..session import stored
 
 _DICT_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
-CHECKPOINT_EVERY = 4
 
 
 def latest_product_records(products: DataFrame) -> DataFrame:
@@ -39,66 +38,87 @@ def also_bought_edges(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, nodes
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    return df.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else df
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (src, dst) with the smallest node of its component.
 
+    Each round hooks every node to its smallest neighbour, follows those hooks
+    to their roots and replaces the nodes of each edge by their roots. Edges
+    inside a tree vanish, so the edge list shrinks by a constant factor a round
+    and the number of rounds grows with the logarithm of the component size.
+    The loop ends when no edge is left, never before. An edge to a node's own
+    hook is dropped before the second join, so the leaves of a hub don't meet in
+    one task. NULL ends and self-edges are ignored; a node must have an edge to
+    another one to be labelled.
+    """
+    left = stored(edges.select("src", "dst").filter(F.col("src") != F.col("dst")), "edges")
+    steps = []
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hooks = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
+        roots = _to_roots(stored(hooks.select("node", F.least("node", "root").alias("root")), "hooks"))
+        steps.append(roots)
+        near = (left.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+                .join(roots, "node").filter(F.col("root") != F.col("other"))
+                .select(F.col("root").alias("src"), F.col("other").alias("node")))
+        left = stored(near.join(roots, "node").select("src", F.col("root").alias("dst"))
+                      .filter(F.col("src") != F.col("dst")).distinct(), "edges")
+    if not steps:
+        return left.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    labels = steps.pop().withColumnRenamed("root", "label")
+    while steps:   # a later round only knows the roots of the one before it
+        later = labels.withColumnRenamed("node", "root")
+        labels = (steps.pop().join(later, "root", "left")
+                  .select("node", F.coalesce("label", "root").alias("label")))
+    return labels
+
+
+def _to_roots(hooks: DataFrame) -> DataFrame:
+    """Follow (node, root) pointers until each one names a root.
+
+    A written round takes two jumps, which makes pointers four times as long.
+    """
+    def jump(pointers: DataFrame) -> DataFrame:
+        above = pointers.filter("node != root").select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        return (pointers.join(above, "root", "left")
+                .select("node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+    while True:
+        once = jump(hooks)
+        hooks = stored(jump(once.select("node", "root")), "hooks")
+        if hooks.filter("moved").isEmpty():
+            return hooks.select("node", "root")
 
-    Rounds alternate min-label propagation over the undirected edges with a
-    pointer-jumping step (take the label of one's label), which shortens
-    long chains to a logarithmic number of rounds.
-    """
-    spark = edges.sparkSession
-    from ..session import shared_root
-    shared_root(spark)
-    und = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        pushed = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        merged = labels.union(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        nxt = (merged.join(hop, "label", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label")))
-                       .alias("label"))).checkpoint()
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("node").alias("asin"), F.col("label").alias("component_id"), "component_size"))
-
-
-def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node: the smallest node of its component and the component's size."""
+    labels = (nodes.select("node").join(component_labels(edges), "node", "left")
+              .select(F.col("node").alias("asin"), F.coalesce("label", "node").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("asin", "component_id", "component_size")
+
+
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Stops when the total absolute change of a round falls below ``tol``.
+    Stops once no node's rank changed by more than the share ``tol`` of itself
+    in a round. Changes shrink by the damping factor each round while a rank
+    never falls below ``(1 - damping) / n``, so the loop ends at any size.
     """
-    spark = edges.sparkSession
-    from ..session import shared_root
-    shared_root(spark)
     n = nodes.count()
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling_nodes = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
-    for i in range(1, max_rounds + 1):
-        dangling = (ranks.join(dangling_nodes, "node").agg(F.sum("rank")).first()[0] or 0.0)
+    weighted = stored(edges.join(out, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")), "links")
+    ranks = stored(nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
+                   .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"),
+                           F.lit(1.0 / max(n, 1)).alias("rank")), "ranks")
+    change = 1.0
+    while n and change > tol:
+        loose = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
         flow = (weighted.join(ranks, weighted.src == ranks.node)
-                .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (ranks.select("node").join(flow, ranks.node == flow.dst, "left")
-               .select("node", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0)))
-                       .alias("rank"))).checkpoint()
-        delta = (nxt.alias("n").join(ranks.alias("o"), "node")
-                 .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0])
-        ranks = nxt
-        if delta < tol:
-            break
+                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+        base = (1.0 - damping) / n + damping * loose / n
+        moved = stored(ranks.withColumnRenamed("rank", "old").join(flow, "node", "left")
+                       .select("node", "dangling", "old",
+                               (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")), "ranks")
+        change = moved.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+        ranks = moved.drop("old")
     return ranks.select(F.col("node").alias("asin"), "rank")

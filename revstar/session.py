@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import SparkConf
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC time, ANSI casts, adaptive execution
 # (runtime partition coalescing, skew-join splitting, broadcast conversion
@@ -21,14 +22,22 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "revstar") -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.driver.memory", os.environ.get("REVSTAR_DRIVER_MEMORY", "8g")))
+    """Create or reuse a session with the settings the jobs expect.
+
+    What the caller or ``spark-submit`` has configured stays. Only where
+    neither names a master does the session run locally, with few shuffle
+    partitions and a driver heap that fits one machine.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.showConsoleProgress", "false")
+    configured = SparkConf()
+    if master or not configured.contains("spark.master"):
+        builder = (builder.master(master or "local[*]").config("spark.ui.enabled", "false")
+                   .config("spark.driver.memory", os.environ.get("REVSTAR_DRIVER_MEMORY", "8g")))
+        shuffle_partitions = shuffle_partitions or 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -54,8 +63,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and cut lineage here, so an executor that
     is lost never takes state with it. The cluster's ``spark.checkpoint.dir``
-    wins; only when it is unset (local runs and tests) a fresh folder is made
-    and registered as the checkpoint folder.
+    wins. Where it is unset, a local session gets a fresh folder; a cluster
+    raises, since its executors would not share one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -63,6 +72,8 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="revstar-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -71,3 +82,14 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one job's output."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    This cuts lineage: later stages, retries and lost executors read the
+    written files instead of computing the rows again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
