@@ -89,15 +89,15 @@ def mix_sources(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = (1, 2
 def mixed_documents(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """The mix itself: ``docs`` repeated as often as the mix takes them.
 
-    ``copy`` numbers the repeats from 1. The one document of a source that the
-    target cuts appears last with its first words only. Documents that the mix
-    doesn't take are left out.
+    ``copy`` numbers the repeats from 1 and replaces a column of that name. The
+    one document of a source that the target cuts appears last with its first
+    words only. Documents that the mix doesn't take are left out.
     """
-    share = mix_sources(docs, seed, weights).filter("taken > 0").select("doc_id", "size", "taken")
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    rows = docs.join(share, "doc_id").withColumn("copy", F.explode(copies))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
+    share = (mix_sources(docs, seed, weights).filter("taken > 0")
+             .select("doc_id", F.struct("size", "taken").alias("_mix")))
+    size, taken = F.col("_mix.size"), F.col("_mix.taken")
+    copies = F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))
+    words = F.least(size, taken - (F.col("copy") - 1) * size)
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.when(words == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, 1, words.cast("int")), ""))
-    return rows.withColumn("text", cut).drop("size", "taken")
+    cut = F.when(words == size, F.col("text")).otherwise(F.array_join(F.slice(pieces, 1, words.cast("int")), ""))
+    return docs.join(share, "doc_id").withColumn("copy", F.explode(copies)).withColumn("text", cut).drop("_mix")

@@ -171,10 +171,12 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Documents are in one group when a chain of pairs, each at least ``least``
     similar, joins them. Case and white space don't count. Exact copies are
     reduced to one representative before anything is compared. Then each band
-    bucket's members are compared with its first member only; where that leaves
-    a bucket in several groups, the members outside the first member's group
-    are compared with all others. So a bucket of n copies costs n comparisons,
-    and no candidate pair between different groups is left out.
+    bucket's members are compared with its hub only: the member that shares its
+    buckets with the most documents, which among edited copies is the one
+    closest to their common source. Where that leaves a bucket in several
+    groups, the members outside the hub's group are compared with all others.
+    So a bucket of n copies costs about n comparisons, and no candidate pair
+    between different groups is left out.
 
     NULL, empty and blank texts are alike to nothing and form groups of one.
     Other columns are ignored. ``doc_id`` must be unique and not NULL.
@@ -186,8 +188,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     copies = stored(copies, "copies")
     firsts = signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     member = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = member.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    member = stored(member.join(hubs.select("bucket", "hub"), "bucket"), "members")
+    shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    member = stored(member.join(shared, "bucket"), "members")
+    reach = member.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    hubs = member.join(reach, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "reach").alias("hub"))
+    member = stored(member.select("doc_id", "bucket").join(hubs, "bucket"), "members")
 
     tried = member.filter("doc_id != hub").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).distinct()
     links = stored(_verified(tried, docs, least), "links")
