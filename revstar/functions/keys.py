@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
 
 
+def instant(at: dt.datetime | str) -> Column:
+    """A point in time in the session's time zone.
+
+    Passed as text, since a Python datetime without zone would be read in the
+    zone of the Python process.
+    """
+    return F.lit(str(at)).cast("timestamp")
+
+
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp")
+    return instant(OPEN_END)
 
 
 def date_parts(c: Column) -> dict[str, Column]:

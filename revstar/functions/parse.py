@@ -1,4 +1,7 @@
-"""Parsing and validating exported text fields (all JVM-side)."""
+"""Parsing and validating exported text fields (all JVM-side).
+
+Patterns end in ``\\z``: ``$`` would also match before a final line break.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON array of integers such as '[2, 3]' or '[]'.
-INT_ARRAY_PATTERN = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]$"
+INT_ARRAY_PATTERN = r"^\[\s*(-?[0-9]+(\s*,\s*-?[0-9]+)*)?\s*\]\z"
 # An optionally signed integer literal; '1357344000.0' is not one.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Month, space, day, comma, space, four-digit year: '01 5, 2013'.
-REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}$"
+REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}\z"
 # A whole decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_int_array(c: Column) -> Column:

@@ -46,26 +46,35 @@ def normalize_jsonish(c: Column) -> Column:
     return F.replace(F.replace(c, F.lit("'"), F.lit('"')), F.lit(", "), F.lit("; "))
 
 
-_LITERAL_OPTIONS = {"allowSingleQuotes": "true",
-                    "allowBackslashEscapingAnyCharacter": "true",
-                    "mode": "PERMISSIVE"}
+# Parts of a Python list literal, nested up to three deep.
+_STRING = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_VALUE = rf"(?:{_STRING}|None|True|False|-?[0-9.]+)"
 
 
-def python_literal_as_json(c: Column) -> Column:
-    r"""Rewrite ``\xNN`` escapes of a Python literal as JSON ``\u00NN``."""
-    return F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+def _list_of(item: str) -> str:
+    return rf"\[\s*+(?:{item}\s*+(?:,\s*+{item}\s*+)*+,?\s*+)?\]"
+
+
+_INNER = _list_of(rf"(?:{_VALUE}|{_list_of(_VALUE)})")
+_REST = rf"(?:\s*+,\s*+(?:{_VALUE}|{_INNER}))*+\s*+,?\s*+"
+CATEGORY_LIST = (rf"(?s)\A\s*+\[\s*+\[\s*+({_STRING})(?:\s*+,\s*+(?:{_VALUE}|{_list_of(_VALUE)}))*+\s*+,?\s*+\]"
+                 rf"{_REST}\]\s*+\z")
+
+
+def unquote(c: Column) -> Column:
+    """The text that a quoted Python string stands for."""
+    as_json = F.concat(F.lit("["), F.regexp_replace(c, r"\\x([0-9a-fA-F]{2})", r"\\u00$1"), F.lit("]"))
+    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+    return F.get(F.from_json(as_json, "array<string>", options), 0)
 
 
 def first_category(c: Column) -> Column:
-    """First element of the first list of a Python list-of-lists literal.
+    """First string of the first list of a Python list-of-lists literal.
 
     NULL for NULL, '[]', '[[]]', a flat list or text that is not such a
-    literal. Quotes of either kind and backslash escapes are understood.
+    literal as a whole. What follows the first string may be any list content.
     """
-    text = python_literal_as_json(c)
-    shaped = text.rlike(r"^\s*\[\s*\[\s*['\"]") & text.rlike(r"\]\s*$")
-    parsed = F.from_json(text, "array<array<string>>", _LITERAL_OPTIONS)
-    return F.when(shaped, F.get(F.get(parsed, 0), 0))
+    return unquote(F.nullif(F.regexp_extract(c, CATEGORY_LIST, 1), F.lit("")))
 
 
 def default_if_blank(c: Column, default: str = NOT_MAPPED) -> Column:

@@ -73,18 +73,59 @@ def brand_variants(current_products: DataFrame) -> DataFrame:
             .filter(F.size("spellings") >= 2))
 
 
-def corrections(fact_by_batch: DataFrame) -> DataFrame:
-    """Fact keys built in two or more batches, first and standing rating."""
+def corrections(fact_by_batch: DataFrame, *kept: str) -> DataFrame:
+    """Fact keys built in two or more batches, first and standing rating, with
+    those ``kept`` columns that the key determines."""
     return (fact_by_batch.groupBy("reviewer_rating_pk")
             .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
                  F.count(F.lit(1)).alias("batch_count"),
                  F.min_by("average_rating", "batch_id").alias("first_average_rating"),
-                 F.max_by("average_rating", "batch_id").alias("last_average_rating"))
+                 F.max_by("average_rating", "batch_id").alias("last_average_rating"),
+                 *[F.first(name).alias(name) for name in kept])
             .filter(F.col("batch_count") >= 2)
             .withColumn("rating_changed",
                         F.col("first_average_rating") != F.col("last_average_rating")))
 
 
+def rating_drift(fact_by_batch: DataFrame) -> DataFrame:
+    """Per reviewer with corrected reviews: how many, and their mean rating as
+    first delivered, as it stands, and the mean difference (exact, two decimals)."""
+    first, last = X.hundredths(F.col("first_average_rating")), X.hundredths(F.col("last_average_rating"))
+    mean = lambda value: X.mean_of_hundredths(F.sum(value), F.count(F.lit(1)))
+    return corrections(fact_by_batch, "reviewerID").groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("corrected_reviews"), F.count_if("rating_changed").alias("changed_reviews"),
+        mean(first).alias("mean_rating_before"), mean(last).alias("mean_rating_after"),
+        mean(last - first).alias("rating_drift"))
+
+
+def complaint_words(current: DataFrame, current_products: DataFrame, k: int = 20) -> DataFrame:
+    """Per category, the k words whose share of poor reviews (1 or 2 stars) most
+    exceeds their share of good ones (4 or 5).
+
+    Words are counted per product before the category is attached, so a busy
+    product meets the join as one row per word. The empty word stands for the
+    review itself and carries the totals.
+    """
+    c = F.col
+    rated = current.filter(c("overall").isin(1, 2, 4, 5))
+    words = F.split(F.lower(X.scrub_text(F.coalesce("reviewText", F.lit("")))), r"(?U)\s+")
+    seen = rated.select("asin", (c("overall") <= 2).alias("poor"),
+                        F.explode(F.array_union(F.array_distinct(words), F.array(F.lit("")))).alias("word"))
+    per = seen.groupBy("asin", "word").agg(F.count_if("poor").alias("p"), F.count_if(~c("poor")).alias("g"))
+    counts = (per.join(_labels(current_products, "category"), "asin", "left").groupBy("category", "word")
+              .agg(*[F.sum(n).cast("decimal(18,0)").alias(n) for n in ("p", "g")]))
+    total = lambda n: F.greatest(c(f"all_{n}"), F.lit(1)).cast("decimal(18,0)")
+    totals = counts.filter("word = ''").select(c("category").alias("_category"), c("p").alias("all_p"), c("g").alias("all_g"))
+    joined = counts.filter("word != ''").join(totals, c("category").eqNullSafe(c("_category")))
+    top, bottom = c("p") * total("g") - c("g") * total("p"), total("p") * total("g")
+    gap = F.call_function("div", top * 2_000_000 + bottom, bottom * 2) / 1_000_000
+    order = Window.partitionBy("category").orderBy(F.desc("share_gap"), "word")
+    return (joined.filter(top > 0)
+            .select("category", "word", (c("p").cast("double") / total("p").cast("double")).alias("poor_share"),
+                    (c("g").cast("double") / total("g").cast("double")).alias("good_share"), gap.alias("share_gap"))
+            .filter("share_gap > 0").withColumn("_n", F.row_number().over(order)).filter(c("_n") <= k).drop("_n"))
+
+
 def late_reviews(staged_reviews: DataFrame, batches: DataFrame) -> DataFrame:
     """Reviews whose day precedes the previous batch's load, per batch and month.
 

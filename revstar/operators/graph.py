@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import python_literal_as_json
 from ..operators.staging import metadata_number
 from ..session import stored
 
-_DICT_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+# The list under the key, whatever else the dictionary holds; product ids have no brackets or quotes.
+ALSO_BOUGHT = r"""['"]also_bought['"]\s*:\s*\[([^\]]*)\]"""
 
 
 def latest_product_records(products: DataFrame) -> DataFrame:
@@ -28,11 +28,10 @@ def latest_product_records(products: DataFrame) -> DataFrame:
 def also_bought_edges(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Directed edges asin -> listed asin (distinct, no self-edges) and all nodes."""
     latest = latest_product_records(products)
-    lists = F.from_json(python_literal_as_json(F.col("related")), "map<string,array<string>>",
-                        _DICT_OPTIONS)
+    listed = F.regexp_extract_all(F.regexp_extract("related", ALSO_BOUGHT, 1), F.lit(r"""['"]([^'"]+)['"]"""), F.lit(1))
     edges = (latest.select(F.col("asin").alias("src"),
-                           F.explode_outer(F.element_at(lists, F.lit("also_bought"))).alias("dst"))
-             .filter(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct())
+                           F.explode(listed).alias("dst"))
+             .filter(F.col("src") != F.col("dst")).distinct())
     nodes = (latest.select(F.col("asin").alias("node"))
              .union(edges.select(F.col("dst").alias("node"))).distinct())
     return edges, nodes

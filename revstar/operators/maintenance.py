@@ -85,26 +85,10 @@ def scd2_initial_load(staged_metadata: DataFrame, now) -> DataFrame:
     """Open one current version per product of the first batch."""
     rows = initial_load_rows(staged_metadata)
     return rows.select("asin", *TRACKED_PRODUCT_COLUMNS,
-                       F.lit(now).cast("timestamp").alias("start_date"),
+                       X.instant(now).alias("start_date"),
                        X.open_end().alias("end_date"), F.lit(True).alias("is_current"))
 
 
-def new_keys(source: DataFrame, dim: DataFrame, key: str = "asin") -> DataFrame:
-    """Source rows whose key has no version at all in the dimension."""
-    return source.join(dim.select(key).distinct(), key, "left_anti")
-
-
-def changed_rows(dim: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Current versions that the source changes, with the changed attribute names."""
-    cur = dim.filter(F.col("is_current"))
-    old = F.struct(*[F.col(f"d.{n}").alias(n) for n in TRACKED_PRODUCT_COLUMNS])
-    new = F.struct(*[F.col(f"s.{n}").alias(n) for n in TRACKED_PRODUCT_COLUMNS])
-    joined = cur.alias("d").join(source.alias("s"), F.col("d.asin") == F.col("s.asin"))
-    return (joined.filter(attributes_changed(old, new, null_safe))
-            .select(F.col("d.asin").alias("asin"),
-                    changed_column_names(old, new, null_safe).alias("changed_columns")))
-
-
 def scd2_apply(dim: DataFrame, source: DataFrame, now, null_safe: bool = False) -> DataFrame:
     """Apply one snapshot to the type-2 dimension at instant ``now``.
 
@@ -114,7 +98,7 @@ def scd2_apply(dim: DataFrame, source: DataFrame, now, null_safe: bool = False)
     product id of the current versions with the snapshot; closed history
     passes through untouched. ``now`` must exceed every stored start time.
     """
-    at = F.lit(now).cast("timestamp")
+    at = X.instant(now)
     cur = dim.filter(F.col("is_current"))
     history = dim.filter(~F.col("is_current"))
     old = F.struct(*[F.col(f"d.{n}").alias(n) for n in DIM_COLUMNS if n != "asin"])
@@ -185,7 +169,7 @@ def latest_version(dim: DataFrame, key: str = "asin", ts: str = "start_date") ->
 
 def as_of(dim: DataFrame, instant) -> DataFrame:
     """The version of each product valid at ``instant`` (half-open interval)."""
-    t = F.lit(instant).cast("timestamp")
+    t = X.instant(instant)
     return dim.filter((F.col("start_date") <= t) & (F.col("end_date") > t))
 
 

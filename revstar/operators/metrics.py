@@ -7,6 +7,8 @@ a product holding a large share of reviews then costs one row per month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,3 +162,23 @@ def rank_within_month(metrics: DataFrame, label: str = "brand", k: int = 3) -> D
     return (metrics.withColumn(f"{label}_rank", F.rank().over(w).cast("int"))
             .filter(F.col(f"{label}_rank") <= k)
             .select("year_month", label, f"{label}_rank", "total_reviews"))
+
+
+def report_changes(reports: list[tuple[int, DataFrame]], label: str) -> DataFrame:
+    """Rows of a report that differ from the report of the load before.
+
+    ``reports`` holds (batch_id, report) in load order. A row that only one of
+    the two has shows NULL on the other side; the NULL label matches itself.
+    """
+    figures = ["avg_review_rating", "total_reviews"]
+    changes = []
+    for (_, old), (batch, new) in zip(reports, reports[1:]):
+        o, n = old.withColumn("_in", F.lit(True)).alias("o"), new.withColumn("_in", F.lit(True)).alias("n")
+        same = (F.col("o.year_month") == F.col("n.year_month")) & F.col(f"o.{label}").eqNullSafe(F.col(f"n.{label}"))
+        here = F.col("n._in").isNotNull()
+        equal = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in figures]
+        changes.append(o.join(n, same, "full_outer").filter(~(equal[0] & equal[1])).select(
+            F.lit(batch).cast("bigint").alias("batch_id"), F.coalesce("o.year_month", "n.year_month").alias("year_month"),
+            F.when(here, F.col(f"n.{label}")).otherwise(F.col(f"o.{label}")).alias(label),
+            *[F.col(f"{side}.{c}").alias(f"{name}_{c}") for c in figures for side, name in (("o", "old"), ("n", "new"))]))
+    return reduce(DataFrame.unionByName, changes)

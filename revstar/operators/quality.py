@@ -26,18 +26,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+def _both_sides(exports, staged_reviews: DataFrame, staged_products: DataFrame, value) -> DataFrame:
+    """One row with columns re, rs, pe, ps: ``value(id column)`` over the raw (e)
+    and staged (s) reviews and products; a side without rows gives 0."""
+    sides = {"re": (exports.reviews, "reviewerID"), "rs": (staged_reviews, "reviewerID"),
+             "pe": (exports.products, "metadataid"), "ps": (staged_products, "metadataid")}
+    rows = [df.agg(value(F.col(key)).alias("n")).select(F.lit(name).alias("side"), "n")
+            for name, (df, key) in sides.items()]
+    every = rows[0].unionAll(rows[1]).unionAll(rows[2]).unionAll(rows[3])
+    return every.agg(*[F.max(F.when(F.col("side") == name, F.col("n"))).alias(name) for name in sides])
+
+
 def distinct_counts(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """Distinct reviewer ids and metadata ids, raw and staged."""
-    def tag(df, name, side):
-        return df.select(F.lit(name).alias("column_name"), F.lit(side).alias("side"),
-                         F.col(name).cast("string").alias("v"))
-    tagged = (tag(exports.reviews, "reviewerID", "e").unionByName(tag(staged_reviews, "reviewerID", "s"))
-              .unionByName(tag(exports.products, "metadataid", "e"))
-              .unionByName(tag(staged_products, "metadataid", "s")))
-    counts = tagged.groupBy("column_name").agg(
-        F.count_distinct(F.when(F.col("side") == "e", F.col("v"))).alias("external_distinct"),
-        F.count_distinct(F.when(F.col("side") == "s", F.col("v"))).alias("staged_distinct"))
-    return counts
+    """Distinct reviewer ids and metadata ids, raw and staged: always two rows."""
+    row = lambda name, raw, staged: F.struct(F.lit(name).alias("column_name"), F.col(raw).alias("external_distinct"),
+                                             F.col(staged).alias("staged_distinct"))
+    counts = _both_sides(exports, staged_reviews, staged_products, F.count_distinct)
+    return counts.select(F.inline(F.array(row("reviewerID", "re", "rs"), row("metadataid", "pe", "ps"))))
 
 
 def distinct_count_check(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
@@ -47,18 +52,12 @@ def distinct_count_check(exports, staged_reviews: DataFrame, staged_products: Da
 
 
 def row_count_difference(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
-    """Raw rows, staged rows and their signed difference, per export."""
-    def tag(df, table, side):
-        return df.select(F.lit(table).alias("table_name"), F.lit(side).alias("side"))
-    tagged = (tag(exports.reviews, "review_export", "e")
-              .unionByName(tag(staged_reviews, "review_export", "s"))
-              .unionByName(tag(exports.products, "product_export", "e"))
-              .unionByName(tag(staged_products, "product_export", "s")))
-    counts = tagged.groupBy("table_name").agg(
-        F.count_if(F.col("side") == "e").alias("external_rows"),
-        F.count_if(F.col("side") == "s").alias("staged_rows"))
-    return counts.withColumn("record_count_difference",
-                             F.col("external_rows") - F.col("staged_rows"))
+    """Raw rows, staged rows and their signed difference: always one row per export."""
+    row = lambda name, raw, staged: F.struct(F.lit(name).alias("table_name"), F.col(raw).alias("external_rows"),
+                                             F.col(staged).alias("staged_rows"))
+    counts = _both_sides(exports, staged_reviews, staged_products, lambda _: F.count(F.lit(1)))
+    return (counts.select(F.inline(F.array(row("review_export", "re", "rs"), row("product_export", "pe", "ps"))))
+            .withColumn("record_count_difference", F.col("external_rows") - F.col("staged_rows")))
 
 
 def null_key_count(raw_reviews: DataFrame, staged_reviews: DataFrame) -> DataFrame:
@@ -72,21 +71,30 @@ def null_key_count(raw_reviews: DataFrame, staged_reviews: DataFrame) -> DataFra
         F.count_if((F.col("side") == "s") & F.col("miss")).alias("null_count_staged"))
 
 
+def _orphan_ids(fact: DataFrame, dim: DataFrame, key: str = "asin") -> DataFrame:
+    """Ids of products in the fact that have no version; each once, so a busy
+    product reaches the join as a single row."""
+    return fact.select(key).distinct().join(dim.select(key).distinct(), key, "left_anti")
+
+
 def check_orphans(fact: DataFrame, dim: DataFrame, key: str = "asin") -> DataFrame:
     """Fact rows whose product has no version at all; not de-duplicated."""
-    return (fact.join(dim.select(key).distinct(), key, "left_anti")
+    return (fact.join(_orphan_ids(fact, dim, key), key, "left_semi")
             .select("reviewer_rating_pk", key))
 
 
 def orphans_by_month(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Monthly orphan fact rows and reviews, and how many only differ by case."""
+    per = (fact.groupBy("asin", F.date_format("date_value", "yyyy-MM").alias("year_month"))
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("review_count").alias("reviews")))
     known = dim.select(F.col("asin").alias("_known")).distinct()
-    orphans = fact.join(dim.select("asin").distinct(), "asin", "left_anti")
+    orphans = per.join(dim.select("asin").distinct(), "asin", "left_anti")
     flagged = orphans.join(known, F.upper(F.col("asin")) == F.col("_known"), "left")
-    return (flagged.groupBy(F.date_format("date_value", "yyyy-MM").alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("orphan_fact_rows"),
-                 F.sum("review_count").cast("bigint").alias("orphan_reviews"),
-                 F.count_if(F.col("_known").isNotNull()).alias("case_mismatch_rows")))
+    return (flagged.groupBy("year_month")
+            .agg(F.sum("n").cast("bigint").alias("orphan_fact_rows"),
+                 F.sum("reviews").cast("bigint").alias("orphan_reviews"),
+                 F.sum(F.when(F.col("_known").isNotNull(), F.col("n")).otherwise(0)).cast("bigint")
+                 .alias("case_mismatch_rows")))
 
 
 def check_range(staged_reviews: DataFrame, col: str = "overall", lo: int = 1, hi: int = 5) -> DataFrame:
@@ -102,17 +110,6 @@ def duplicate_products(staged_products: DataFrame) -> DataFrame:
             .filter(F.col("record_count") > 1))
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Non-NULL values occurring more than once, with their counts."""
-    return (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-            .filter(F.col("count") > 1))
-
-
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.filter(F.col(col).isNull())
-
-
 def not_null_violations(raw_reviews: DataFrame,
                         columns: list[str] = REQUIRED_REVIEW_COLUMNS) -> DataFrame:
     """One row per distinct line and required column that is NULL there."""

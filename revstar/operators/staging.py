@@ -146,17 +146,18 @@ def product_validation_errors(products: DataFrame) -> DataFrame:
 
     Missing-value tokens count as missing, as in staging. Of the records
     sharing a (batch_id, asin), all but the one with the greatest metadataid
-    lose; a window over that small group does it in one shuffle.
+    lose; a window over that small group does it in one shuffle. Records without
+    an asin don't enter the window, where they would all be one group.
     """
     distinct = product_missing_tokens(drop_repeated_lines(products, "metadataid"))
     group = Window.partitionBy("batch_id", "asin")
     number = metadata_number(F.col("metadataid"))
-    return (distinct
-            .withColumn("_winner", F.when(F.col("asin").isNotNull(), F.max(number).over(group)))
-            .withColumn("reason", F.when(F.col("asin").isNull(), F.lit("null_asin"))
-                        .when(number != F.col("_winner"), F.lit("duplicate_asin")))
-            .filter(F.col("reason").isNotNull())
-            .select("metadataid", "batch_id", "asin", "reason"))
+    columns = ["metadataid", "batch_id", "asin"]
+    losing = (distinct.filter(F.col("asin").isNotNull()).select(*columns)
+              .withColumn("_winner", F.max(number).over(group)).filter(number != F.col("_winner"))
+              .select(*columns, F.lit("duplicate_asin").alias("reason")))
+    return losing.unionByName(distinct.filter(F.col("asin").isNull())
+                              .select(*columns, F.lit("null_asin").alias("reason")))
 
 
 def standardize_products(staged: DataFrame, batches: DataFrame) -> DataFrame:

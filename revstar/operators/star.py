@@ -82,12 +82,12 @@ def rejected_fact_rows(staged_reviews: DataFrame) -> DataFrame:
         .when(c("unixReviewTime").isNull(), F.lit("null_epoch")))
     missing_key = keyed.filter(c("reason").isNotNull())
     complete = keyed.filter(c("reason").isNull())
-    rated = (complete.groupBy("batch_id", *FACT_GRAIN)
-             .agg(F.count("overall").alias("_n")).filter(c("_n") > 0).drop("_n"))
-    unrated = (complete.join(rated, ["batch_id", *FACT_GRAIN], "left_anti")
+    # A rated row is in a rated group, so only unrated rows need the join.
+    rated = complete.filter(c("overall").isNotNull()).select("batch_id", *FACT_GRAIN).distinct()
+    unrated = (complete.filter(c("overall").isNull()).join(rated, ["batch_id", *FACT_GRAIN], "left_anti")
                .withColumn("reason", F.lit("null_ratings")))
     return (missing_key.unionByName(unrated)
-            .select("row_index", "batch_id", "reviewerID", "asin", "reason"))
+            .select("row_index", "batch_id", "reviewerID", "asin", "reviewDate", "unixReviewTime", "reason"))
 
 
 def replay_fact_upsert(fact_by_batch: DataFrame) -> DataFrame:

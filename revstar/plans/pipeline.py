@@ -5,7 +5,7 @@ Both paths write every table to the versioned store and commit per batch.
 * ``full_refresh`` rebuilds all tables from the exports in one pass per
   table (the replay operators), which is what a backfill over many batches
   should cost: one shuffle per table, not one join per batch.
-* ``load_batch`` applies a single batch to the newest committed state with
+* ``load_batch`` applies a single batch, writing only the days of the fact that it touches, to the newest committed state with
   the merge operators (insert-only dates, type-2 products, fact upsert).
   ``run_loads`` calls it for every batch after the last commit, which is
   also how an interrupted run resumes.
@@ -25,7 +25,8 @@ from ..operators import quality as Q
 from ..operators import staging as S
 from ..operators import star
 from ..operators.contract import enforce_not_null
-from ..schemas import NOT_NULL
+from ..schemas import NOT_NULL, REVIEW_FACT
+from ..session import stored
 from ..sources.store import TableStore
 from ..sources.tables import RawExports
 from .warehouse import Warehouse
@@ -35,31 +36,60 @@ STATE_TABLES = ("date_dim", "product_dim", "fact")
 
 
 def schedule_rows(batches: DataFrame) -> list[tuple[int, object]]:
-    """(batch_id, loaded_at) in batch order. The schedule has one row per
-    load, so the driver holds it as a short list."""
-    return [(r["batch_id"], r["loaded_at"]) for r in batches.orderBy("batch_id").collect()]
+    """(batch_id, loaded_at) in batch order, loaded_at as text in the session's
+    time zone. The schedule has one row per load, so the driver holds it as a
+    short list."""
+    rows = batches.select("batch_id", F.col("loaded_at").cast("string").alias("loaded_at"))
+    return [(r["batch_id"], r["loaded_at"]) for r in rows.orderBy("batch_id").collect()]
 
 
 def _write_state(store: TableStore, batch: int, tables: dict[str, DataFrame]) -> dict[str, str]:
     paths = {}
     guards = {"staged_reviews": "stage_reviews", "staged_products": "stage_product_metadata",
-              "date_dim": "date_dim", "product_dim": "product_dim", "fact": "review_fact"}
+              "date_dim": "date_dim", "product_dim": "product_dim"}
     for name, df in tables.items():
         if name in guards:
             df = enforce_not_null(df, NOT_NULL[guards[name]], name)
-        if name == "fact":
-            paths[name] = store.write(df, name, batch, partition_by="date_value", cluster_by="asin")
-        else:
-            paths[name] = store.write(df, name, batch)
+        paths[name] = store.write(df, name, batch)
     return paths
 
 
+def merge_fact_days(store: TableStore, rows: DataFrame, batch: int, before: str | None) -> tuple[str, str]:
+    """Merge one batch's fact rows into the days that they fall on.
+
+    ``before`` is the path of the fact's day index before the batch. Only
+    touched days are read and written; the files of all others stay. Returns
+    the paths of the new day index and of the change report: one row (batch_id,
+    date_value, inserted_rows, updated_rows, row_count) per touched day.
+    """
+    spark = store.spark
+    rows = stored(enforce_not_null(rows, NOT_NULL["review_fact"], "fact"), "fact-rows")
+    index = spark.read.parquet(before) if before else None
+    old = store.read_days(index, rows) if before else None
+    merged = M.merge_upsert(old.select(*rows.columns), rows) if old is not None else rows
+    days = store.write_days(merged, "fact", batch, index, cluster_by="asin")
+
+    count = lambda df, name: df.groupBy("date_value").agg(F.count(F.lit(1)).alias(name))
+    touched = count(rows, "_came").join(
+        count(store.read_days(spark.read.parquet(days), rows), "row_count") if not rows.isEmpty()
+        else count(rows, "row_count"), "date_value")
+    held = (touched.join(count(old, "_held"), "date_value", "left") if old is not None
+            else touched.withColumn("_held", F.lit(0)))
+    inserted = F.col("row_count") - F.coalesce("_held", F.lit(0))
+    changes = held.select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", inserted.alias("inserted_rows"),
+                          (F.col("_came") - inserted).alias("updated_rows"), "row_count")
+    return days, store.write(changes, "fact_changes", batch)
+
+
 def _reports(store: TableStore, batch: int, paths: dict[str, str], exports: RawExports,
              publish: bool = True) -> dict[str, str]:
     """Quality report, and with ``publish`` both monthly reports, from the
     tables just written."""
     spark = store.spark
     t = {name: spark.read.parquet(p) for name, p in paths.items()}
+    t["fact"] = store.read_days(t["fact_days"])
+    if t["fact"] is None:
+        t["fact"] = spark.createDataFrame([], REVIEW_FACT)
     report = Q.quality_report_from(exports, t["staged_reviews"], t["staged_products"],
                                    t["review_quarantine"], t["fact"], t["product_dim"])
     out = {"quality_report": store.write(report, "quality_report", batch)}
@@ -90,9 +120,11 @@ def full_refresh(spark: SparkSession, exports: RawExports, root: str,
     state_paths = _write_state(store, last, {
         "date_dim": star.build_date_dim(staged_r),
         "product_dim": M.replay_scd2(M.dimension_events(staged_p, exports.batches, first), null_safe),
-        "fact": star.replay_fact_upsert(star.fact_rows_by_batch(staged_r, exports.batches))
-        .select(*star.FACT_COLUMNS)})
-    paths = {**staged_paths, **state_paths}
+    })
+    fact = star.replay_fact_upsert(star.fact_rows_by_batch(staged_r, exports.batches)).select(*star.FACT_COLUMNS)
+    days = store.write_days(enforce_not_null(fact, NOT_NULL["review_fact"], "fact"), "fact", last, None, cluster_by="asin")
+    paths = {**staged_paths, **state_paths, "fact_days": days,
+             "rejected_fact_rows": store.write(star.rejected_fact_rows(staged_r), "rejected_fact_rows", last)}
     paths.update(_reports(store, last, paths, exports))
     store.commit(last, paths)
     return store
@@ -102,11 +134,18 @@ def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
                null_safe: bool = False, publish: bool = False) -> dict[str, str]:
     """Apply one batch to the newest committed state and commit the result.
 
-    With ``publish`` the monthly reports are rewritten too. Running a batch
-    against a state that already includes it changes nothing: dates are insert-only, unchanged products keep their version
-    and an upsert of the same rows rewrites the same values.
+    With ``publish`` the monthly reports are rewritten too. The newest
+    committed batch may be loaded again, which changes nothing: dates are
+    insert-only, unchanged products keep their version and an upsert of the same
+    rows rewrites the same values. Any other batch than that one or the next
+    raises, since a gap or an old batch would leave a wrong state.
     """
     spark = store.spark
+    order = [b for b, _ in schedule_rows(exports.batches)]
+    done = store.last_committed()
+    allowed = order[:1] if done is None else [done, *order[order.index(done) + 1:][:1]]
+    if batch not in allowed:
+        raise ValueError(f"batch {batch} can't follow batch {done}; load one of {allowed}")
     prev = store.manifest()
     in_batch = F.col("batch_id") == batch
     raw = RawExports(exports.reviews.filter(in_batch), exports.products.filter(in_batch),
@@ -122,16 +161,17 @@ def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
 
     dates = star.build_date_dim(staged_r)
     rows = star.review_fact_build(staged_r, exports.batches, batch)
-    if "product_dim" in prev:
-        old = {t: spark.read.parquet(prev[t]) for t in STATE_TABLES}
+    if batch != order[0]:
+        old = {t: spark.read.parquet(prev[t]) for t in ("date_dim", "product_dim")}
         dates = M.merge_insert_only(old["date_dim"], dates, "date_id")
         source = S.standardize_products(staged_p, exports.batches)
         dim = M.scd2_apply(old["product_dim"], source, loaded_at, null_safe)
-        fact = M.merge_upsert(old["fact"], rows)
     else:
         dim = M.scd2_initial_load(staged_p, loaded_at)
-        fact = rows
-    paths.update(_write_state(store, batch, {"date_dim": dates, "product_dim": dim, "fact": fact}))
+    paths.update(_write_state(store, batch, {"date_dim": dates, "product_dim": dim}))
+    paths["rejected_fact_rows"] = store.write(star.rejected_fact_rows(staged_r), "rejected_fact_rows", batch)
+    paths["fact_days"], paths["fact_changes"] = merge_fact_days(
+        store, rows, batch, prev["fact_days"] if batch != order[0] else None)
     paths.update(_reports(store, batch, paths, raw, publish=publish))
     store.commit(batch, paths)
     return paths

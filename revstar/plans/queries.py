@@ -19,8 +19,9 @@ from ..operators import similarity as SIM
 from ..operators import sketches as K
 from ..operators import staging as S
 from ..operators import star
-from ..schemas import PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
-from ..session import apply_settings, scratch_path, shared_root
+from ..operators.contract import enforce_not_null
+from ..schemas import NOT_NULL, PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
+from ..session import apply_settings, scratch_path, shared_root, stored
 from ..sources import csv as C
 from ..sources.store import TableStore, write_table
 from ..sources.tables import RawExports, read_exports
@@ -28,23 +29,37 @@ from . import pipeline as P
 from .warehouse import Warehouse
 
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM.fields]
+# Temporary views under which the two monthly reports are published.
+CATEGORY_VIEW, BRAND_VIEW = "monthly_category_rating", "monthly_brand_rating"
 
 
 def _wh(spark: SparkSession, folder: str, **kw) -> Warehouse:
     return Warehouse.read(spark, folder, **kw)
 
 
+def _written(df: DataFrame, name: str, contract: str | None = None) -> DataFrame:
+    """Write a job's table and return it as read back; with a contract, a NULL in
+    one of its required columns fails the write."""
+    return stored(enforce_not_null(df, NOT_NULL[contract], name) if contract else df, name)
+
+
+def _published(df: DataFrame, view: str) -> DataFrame:
+    """Publish a report as a temporary view over its written rows."""
+    df.createOrReplaceTempView(view)
+    return df
+
+
 # ------------------------------------------------------------------ staging
 
 
 def stage_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Typed review rows: repeated lines once, votes parsed, ratings rounded."""
-    return _wh(spark, folder).staged_reviews
+    return _written(_wh(spark, folder).staged_reviews, "staged_reviews", "stage_reviews")
 
 
 def review_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Review lines staging rejects, with the first rule each fails."""
-    return _wh(spark, folder).review_quarantine
+    return _written(_wh(spark, folder).review_quarantine, "review_quarantine")
 
 
 def product_missing_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +74,12 @@ def clean_product_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_product_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Typed product records with 'Not Mapped' defaults and a numeric price."""
-    return _wh(spark, folder).staged_products
+    return _written(_wh(spark, folder).staged_products, "staged_products", "stage_product_metadata")
 
 
 def product_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Product records that cannot enter the dimension, with the reason."""
-    return S.product_validation_errors(read_exports(spark, folder).products)
+    return _written(S.product_validation_errors(read_exports(spark, folder).products), "product_quarantine")
 
 
 def standardize_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +121,7 @@ def union_review_batches(spark: SparkSession, folder: str, first: int = 2,
 
 def date_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension after inserting every batch's unseen review dates."""
-    return _wh(spark, folder).date_dim
+    return _written(_wh(spark, folder).date_dim, "date_dim", "date_dim")
 
 
 def product_dimension_initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,20 +130,21 @@ def product_dimension_initial_load(spark: SparkSession, folder: str) -> DataFram
     first = wh.first_batch
     staged = wh.staged_products.filter(F.col("batch_id") == first)
     rows = M.initial_load_rows(staged)
-    return (rows.join(star.schedule(wh.exports.batches), "batch_id")
+    dim = (rows.join(star.schedule(wh.exports.batches), "batch_id")
             .select("asin", *TRACKED_PRODUCT_COLUMNS, F.col("loaded_at").alias("start_date"),
-                    F.lit(M.X.OPEN_END).cast("timestamp").alias("end_date"),
+                    M.X.open_end().alias("end_date"),
                     F.lit(True).alias("is_current")))
+    return _written(dim, "product_dim", "product_dim")
 
 
 def product_dimension_scd2_load(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 product dimension after all batches."""
-    return _wh(spark, folder).product_dim
+    return _written(_wh(spark, folder).product_dim, "product_dim", "product_dim")
 
 
 def product_dimension_scd2_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 product dimension with null-safe change detection."""
-    return _wh(spark, folder, null_safe=True).product_dim
+    return _written(_wh(spark, folder, null_safe=True).product_dim, "product_dim", "product_dim")
 
 
 def product_latest_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,12 +191,35 @@ def brand_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
 def review_fact_build(spark: SparkSession, folder: str, batch: int = 1) -> DataFrame:
     """Fact rows one batch builds."""
     wh = _wh(spark, folder)
-    return star.review_fact_build(wh.staged_reviews, wh.exports.batches, batch)
+    return _written(star.review_fact_build(wh.staged_reviews, wh.exports.batches, batch), "fact_rows", "review_fact")
+
+
+def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged reviews that no fact row holds, with the reason."""
+    return _written(star.rejected_fact_rows(_wh(spark, folder).staged_reviews), "rejected_fact_rows")
+
+
+def fact_merge_touched_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge all batches into a fact table kept by day; what each did to the days it touched."""
+    wh = _wh(spark, folder)
+    store = TableStore(spark, root or scratch_path(spark, "fact-days"))
+    rows = stored(wh.fact_by_batch, "fact-by-batch")
+    days = None
+    for batch, _ in P.schedule_rows(wh.exports.batches):
+        days, changes = P.merge_fact_days(store, rows.filter(F.col("batch_id") == batch).select(*star.FACT_COLUMNS),
+                                          batch, days)
+        store.commit(batch, {"fact_days": days, "fact_changes": changes})
+    return spark.read.parquet(*store.latest_paths("fact_changes"))
+
+
+def reviewer_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer with corrected reviews: mean ratings before and after, and the drift."""
+    return A.rating_drift(_wh(spark, folder).fact_by_batch)
 
 
 def review_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The review fact table after upserting every batch in order."""
-    return _wh(spark, folder).fact
+    return _written(_wh(spark, folder).fact, "fact", "review_fact")
 
 
 def review_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,13 +239,13 @@ def late_reviews_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean rating and reviews per current product category."""
     wh = _wh(spark, folder)
-    return R.monthly_rating(wh.fact, wh.product_dim, "category")
+    return _published(R.monthly_rating(wh.fact, wh.product_dim, "category"), CATEGORY_VIEW)
 
 
 def monthly_rating_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean rating and reviews per current brand."""
     wh = _wh(spark, folder)
-    return R.monthly_rating(wh.fact, wh.product_dim, "brand")
+    return _published(R.monthly_rating(wh.fact, wh.product_dim, "brand"), BRAND_VIEW)
 
 
 def monthly_fact_rows_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +261,13 @@ def monthly_rating_by_category_as_of_batch(spark: SparkSession, folder: str,
     return R.monthly_rating(wh.fact, wh.product_dim, "category")
 
 
+def report_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of the category report that each load changed, before and after."""
+    reports = [(batch, monthly_rating_by_category_as_of_batch(spark, folder, batch=batch))
+               for batch, _ in P.schedule_rows(read_exports(spark, folder).batches)]
+    return R.report_changes([(batch, stored(report, f"report-{batch}")) for batch, report in reports], "category")
+
+
 def weighted_monthly_rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Category report weighting each fact row by its review count."""
     wh = _wh(spark, folder)
@@ -291,6 +337,12 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.product_summary(wh.current_reviews, wh.current_products)
 
 
+def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the words that set poor reviews apart from good ones."""
+    wh = _wh(spark, folder)
+    return A.complaint_words(wh.current_reviews, wh.current_products)
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -347,7 +399,7 @@ def reviewers_lost_in_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks, one line each with its failing count."""
-    return Q.quality_report(_wh(spark, folder))
+    return _written(Q.quality_report(_wh(spark, folder)), "quality_report")
 
 
 # ------------------------------------------------------------------ load runs
@@ -420,17 +472,12 @@ def approx_distinct_reviewers_by_month(spark: SparkSession, folder: str) -> Data
 
 
 def approx_review_length_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median and 90th percentile of review length per category."""
+    """Median and 90th percentile of review length per category."""
     wh = _wh(spark, folder)
     texts = wh.current_reviews.filter(F.col("reviewText").isNotNull())
-    per = (texts.groupBy("asin", F.length("reviewText").alias("length"))
-           .agg(F.count(F.lit(1)).alias("_n")))
-    labelled = (per.join(wh.current_products.select("asin", "category"), "asin", "left")
-                .select("category", F.explode(F.array_repeat(F.col("length"), F.col("_n").cast("int")))
-                        .alias("length")))
-    q = K.length_quantiles(labelled, "category")
-    return q.select("category", "reviews", F.get(F.col("_q"), 0).cast("bigint").alias("p50_length"),
-                    F.get(F.col("_q"), 1).cast("bigint").alias("p90_length"))
+    per = texts.groupBy("asin", F.length("reviewText").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    labelled = per.join(wh.current_products.select("asin", "category"), "asin", "left")
+    return K.length_quantiles(labelled, "category", {"p50_length": 0.5, "p90_length": 0.9})
 
 
 def approx_top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

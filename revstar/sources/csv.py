@@ -58,6 +58,3 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Header, no index, quotes only where needed, NULL as an empty field."""
     (df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("emptyValue", '""')
      .option("quoteAll", "false").option("lineSep", "\n").csv(path))
-
-
-PANDAS_STYLE_NA = MISSING_TOKENS

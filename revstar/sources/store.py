@@ -3,6 +3,7 @@
 Layout under a root folder::
 
     tables/<table>/b<batch>-<id>/    Parquet written by one load attempt
+    tables/<table>_days/...          for a table kept by day: which folder holds a day
     commits/b<batch>-<id>/           JSON rows: batch_id, table, path
 
 A load writes every table of its batch to fresh folders and only then
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +49,47 @@ class TableStore:
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/commits/b{batch}-{uuid.uuid4().hex[:12]}"))
 
+    def write_days(self, df: DataFrame, table: str, batch: int, kept: DataFrame | None,
+                   day: str = "date_value", cluster_by: str | None = None) -> str:
+        """Write some days of a table and return the path of its new day index.
+
+        ``kept`` is the index (day, path) of the state before; days that ``df``
+        holds now come from the new folder, all others stay in their files. The
+        index has one row per day, so it is small at any volume.
+        """
+        path = self.write(df, table, batch, partition_by=day, cluster_by=cluster_by)
+        days = self.spark.read.schema(df.schema).parquet(path).select(day).distinct().withColumn("path", F.lit(path))
+        if kept is not None:
+            days = days.unionByName(kept.join(days.select(day), day, "left_anti"))
+        return self.write(days.coalesce(1), f"{table}_days", batch)
+
     # reading ---------------------------------------------------------------
+    def read_days(self, index: DataFrame, only: DataFrame | None = None, day: str = "date_value") -> DataFrame | None:
+        """The table behind a day index, or just the days in ``only``.
+
+        One scan per load that still owns days; the join with the day index
+        prunes each scan to its folders. None for an index without days.
+        """
+        wanted = index if only is None else index.join(only.select(day).distinct(), day, "left_semi")
+        parts = [self.spark.read.parquet(r["path"]).join(
+                     F.broadcast(wanted.filter(F.col("path") == r["path"]).select(day)), day, "left_semi")
+                 for r in wanted.select("path").distinct().orderBy("path").collect()]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":   # an unreadable store isn't an empty one
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def latest_paths(self, table: str) -> list[str]:
+        """For every committed batch, the folder that its latest commit names."""
+        latest = (self.commits().filter(F.col("table") == table).groupBy("batch_id")
+                  .agg(F.max_by("path", "committed_at").alias("path")))
+        return [r["path"] for r in latest.orderBy("batch_id").collect()]
+
     def last_committed(self) -> int | None:
         """The newest committed batch, or None for an empty store."""
         return self.commits().agg(F.max("batch_id")).first()[0]
@@ -76,10 +112,13 @@ class TableStore:
              columns: list[str] | None = None) -> DataFrame | None:
         """A committed table; ``columns`` restores the column order that
         partitioned folders lose (partition columns come last)."""
-        path = self.manifest(batch).get(table)
-        if path is None:
+        paths = self.manifest(batch)
+        if f"{table}_days" in paths:
+            df = self.read_days(self.spark.read.parquet(paths[f"{table}_days"]))
+        elif table in paths:
+            df = self.spark.read.parquet(paths[table])
+        else:
             return None
-        df = self.spark.read.parquet(path)
         return df.select(*columns) if columns else df
 
 
@@ -90,15 +129,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     Range partitioning on (partition column, cluster column) sends each
     date's rows to tasks in product order, so a busy day is split across
     several tasks and files instead of landing on one, and every file is
-    sorted by the cluster column. The writer count is the session's shuffle
-    partition count, fixed so that adaptive execution does not fold a write
-    of many small folders into a single task.
+    sorted by the cluster column. Adaptive execution sets the number of writers
+    by the volume written.
     """
     writer_df = df
     if partition_by:
         keys = [partition_by] + ([cluster_by] if cluster_by else [])
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartitionByRange(writers, *keys).sortWithinPartitions(*keys)
+        writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         writer_df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
         writer_df.write.mode("errorifexists").parquet(path)

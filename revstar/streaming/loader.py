@@ -2,8 +2,8 @@
 
 A batch's records may arrive over several micro-batches, and the type-2
 dimension and the fact upsert must see the whole batch at its load time.
-So each micro-batch is first landed (written under its epoch id, which
-makes a replayed micro-batch a no-op), and a batch is applied with the
+So each micro-batch is first landed (written and committed under its epoch id,
+of which the latest commit counts), and a batch is applied with the
 ordinary incremental load once it is complete: when a later batch has
 arrived in every stream, or when the streams have ended. Applied batches
 are the store's commits, so a restart never applies a batch twice.
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 from ..plans import pipeline as P
@@ -24,14 +23,16 @@ from ..sources.tables import RawExports
 
 def land(stream: DataFrame, landing: str, checkpoint: str,
          available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch to ``landing/epoch=<id>`` exactly once."""
+    """Write each micro-batch to ``landing`` exactly once.
+
+    A micro-batch goes to a fresh folder and counts once its commit is written.
+    When it is replayed after a crash, its latest commit replaces an earlier
+    one, and what a crash left half-written is never read.
+    """
+    store = TableStore(stream.sparkSession, landing)
+
     def write(batch_df: DataFrame, epoch_id: int) -> None:
-        target = f"{landing}/epoch={epoch_id}"
-        try:
-            batch_df.write.mode("errorifexists").parquet(target)
-        except AnalysisException as err:
-            if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
-                raise
+        store.commit(epoch_id, {"lines": store.write(batch_df, "lines", epoch_id)})
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -41,10 +42,8 @@ def land(stream: DataFrame, landing: str, checkpoint: str,
 
 def landed(spark: SparkSession, landing: str, schema) -> DataFrame:
     """Everything landed so far (empty before the first micro-batch)."""
-    try:
-        return spark.read.schema(schema).parquet(landing).drop("epoch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    paths = TableStore(spark, landing).latest_paths("lines")
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def apply_complete_batches(spark: SparkSession, review_landing: str, product_landing: str,

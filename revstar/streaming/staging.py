@@ -1,9 +1,10 @@
 """Continuous staging of review export lines.
 
-Lines arrive in batch order. The batch id is used as event time, so a
-watermark of zero lets the de-duplication state forget a batch's line ids
-as soon as the next batch arrives: copies of a line (always in one batch)
-are dropped even across micro-batches, while the state stays one batch big.
+Lines arrive in batch order. The batch id is used as event time with one second
+a batch. A watermark of one batch keeps a batch's line ids until the next batch
+but one arrives, so a batch may come in any number of micro-batches: copies of a
+line (always in one batch) are dropped and no line counts as late, while the
+state stays two batches big.
 Valid and failing lines go to two Parquet sinks; the file sink's commit log
 and the checkpoint make each exactly-once across restarts.
 """
@@ -35,9 +36,9 @@ def product_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 
 def distinct_lines(stream: DataFrame, line_id: str = "row_index") -> DataFrame:
-    """Drop repeated lines; state is released once the next batch arrives."""
+    """Drop repeated lines; a batch's state is released after the batch that follows it."""
     return (stream.withColumn("_event", F.timestamp_seconds(F.col("batch_id")))
-            .withWatermark("_event", "0 seconds")
+            .withWatermark("_event", "1 second")
             .dropDuplicatesWithinWatermark([line_id]))
 
 

@@ -1,6 +1,8 @@
 """Load runs: batch-at-a-time loads equal the one-pass rebuild, reruns change
 nothing, interrupted runs resume, and a failed write keeps the old state."""
 
+import os
+import re
 import tempfile
 from collections import Counter
 
@@ -16,7 +18,7 @@ from revstar.operators.contract import enforce_not_null
 from revstar.plans import pipeline as P
 from revstar.plans.warehouse import Warehouse
 from revstar.sources.store import TableStore
-from revstar.sources.tables import read_exports
+from revstar.sources.tables import RawExports, read_exports
 
 DIM_COLS = ["asin", "title", "price", "image_url", "brand", "category", "start_date",
             "end_date", "is_current"]
@@ -91,3 +93,35 @@ def test_full_refresh_tables(spark, exports):
     assert len(report) == 10
     assert report["null_keys_staged"] == 0
     assert report["review_quarantine"] == wh.review_quarantine.count()
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_a_batch_leaves_untouched_days_alone(spark, exports):
+    store = P.run_loads(spark, exports, new_root(), through=2)
+    before, old = _files(f"{store.root}/tables/fact"), Counter(rows_of(store.read("fact", columns=star.FACT_COLUMNS)))
+    P.run_loads(spark, exports, store.root, through=3)
+    added = _files(f"{store.root}/tables/fact") - before
+    days = {re.search(r"date_value=([\d-]+)", f)[1] for f in added}
+    changes = store.read("fact_changes").collect()
+    assert days == {str(r["date_value"]) for r in changes} and before <= _files(f"{store.root}/tables/fact")
+    assert Counter(rows_of(store.read("fact", batch=2, columns=star.FACT_COLUMNS))) == old
+    after = Counter(r["date_value"] for r in store.read("fact").select("date_value").collect())
+    assert all(r["row_count"] == after[r["date_value"]] and r["inserted_rows"] + r["updated_rows"] > 0 for r in changes)
+
+
+def test_gaps_and_old_batches_are_refused(spark, exports):
+    store = P.run_loads(spark, exports, new_root(), through=1)
+    for batch in (3, 0):
+        with pytest.raises(ValueError):
+            P.load_batch(store, exports, batch, "2014-01-01 00:00:00")
+
+
+def test_first_batch_again_keeps_a_negative_price(spark, exports):
+    products = exports.products.filter("batch_id = 1 AND asin IS NOT NULL").limit(3).withColumn("price", F.lit("-5.00"))
+    few = RawExports(exports.reviews.filter("batch_id = 1"), products.cache(), exports.batches)
+    store = P.run_loads(spark, few, new_root(), through=1)
+    before = Counter(rows_of(store.read("product_dim")))
+    assert Counter(rows_of(P.rerun_last_batch(spark, few, store.root).read("product_dim"))) == before
