@@ -129,13 +129,16 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     Range partitioning on (partition column, cluster column) sends each
     date's rows to tasks in product order, so a busy day is split across
     several tasks and files instead of landing on one, and every file is
-    sorted by the cluster column. Adaptive execution sets the number of writers
-    by the volume written.
+    sorted by the cluster column. The number of writers is the cluster's shuffle
+    setting, at least one per core: a fixed number, since adaptive execution
+    would fold many small day folders into one task.
     """
     writer_df = df
     if partition_by:
         keys = [partition_by] + ([cluster_by] if cluster_by else [])
-        writer_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        spark = df.sparkSession
+        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        writer_df = df.repartitionByRange(writers, *keys).sortWithinPartitions(*keys)
         writer_df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
         writer_df.write.mode("errorifexists").parquet(path)
