@@ -7,6 +7,8 @@ aggregate them in one pass, rather than joining two one-row aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,40 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def _both_sides(exports, staged_reviews: DataFrame, staged_products: DataFrame, value) -> DataFrame:
-    """One row with columns re, rs, pe, ps: ``value(id column)`` over the raw (e)
-    and staged (s) reviews and products; a side without rows gives 0."""
-    sides = {"re": (exports.reviews, "reviewerID"), "rs": (staged_reviews, "reviewerID"),
-             "pe": (exports.products, "metadataid"), "ps": (staged_products, "metadataid")}
-    rows = [df.agg(value(F.col(key)).alias("n")).select(F.lit(name).alias("side"), "n")
-            for name, (df, key) in sides.items()]
-    every = rows[0].unionAll(rows[1]).unionAll(rows[2]).unionAll(rows[3])
-    return every.agg(*[F.max(F.when(F.col("side") == name, F.col("n"))).alias(name) for name in sides])
+def _figures(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
+    """One row of counts over raw and staged reviews and products.
+
+    Columns are named ``<table>_<figure>``: rows, distinct ids, rows without a
+    key and ratings out of range. Each table is read once, and a caller's unused
+    figures are pruned from the plan. Tables without rows count 0.
+    """
+    missing = F.count_if(F.col("reviewerID").isNull() | F.col("asin").isNull())
+    none = F.count_if(F.lit(False))
+    outside = F.count_if(~F.col("overall").between(1, 5))
+    tables = {"raw_reviews": (exports.reviews, "reviewerID", missing, none),
+              "staged_reviews": (staged_reviews, "reviewerID", missing, outside),
+              "raw_products": (exports.products, "metadataid", none, none),
+              "staged_products": (staged_products, "metadataid", none, none)}
+    names = ["rows", "ids", "keyless", "outside"]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("ids"), keyless.alias("keyless"),
+                    out.alias("outside")).select(F.lit(table).alias("table"), *names)
+             for table, (df, key, keyless, out) in tables.items()]
+    return reduce(DataFrame.unionAll, parts).agg(*[
+        F.max(F.when(F.col("table") == table, F.col(name))).alias(f"{table}_{name}") for table in tables for name in names])
+
+
+def _per_export(figures: DataFrame, names: tuple[str, str], figure: str, label: str, columns: tuple[str, str]) -> DataFrame:
+    """Always two rows: the figure for reviews and for products, raw and staged."""
+    return figures.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias(label), F.col(f"raw_{table}_{figure}").alias(columns[0]),
+                 F.col(f"staged_{table}_{figure}").alias(columns[1]))
+        for name, table in zip(names, ("reviews", "products"))])))
 
 
 def distinct_counts(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Distinct reviewer ids and metadata ids, raw and staged: always two rows."""
-    row = lambda name, raw, staged: F.struct(F.lit(name).alias("column_name"), F.col(raw).alias("external_distinct"),
-                                             F.col(staged).alias("staged_distinct"))
-    counts = _both_sides(exports, staged_reviews, staged_products, F.count_distinct)
-    return counts.select(F.inline(F.array(row("reviewerID", "re", "rs"), row("metadataid", "pe", "ps"))))
+    return _per_export(_figures(exports, staged_reviews, staged_products), ("reviewerID", "metadataid"), "ids",
+                       "column_name", ("external_distinct", "staged_distinct"))
 
 
 def distinct_count_check(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
@@ -53,11 +72,9 @@ def distinct_count_check(exports, staged_reviews: DataFrame, staged_products: Da
 
 def row_count_difference(exports, staged_reviews: DataFrame, staged_products: DataFrame) -> DataFrame:
     """Raw rows, staged rows and their signed difference: always one row per export."""
-    row = lambda name, raw, staged: F.struct(F.lit(name).alias("table_name"), F.col(raw).alias("external_rows"),
-                                             F.col(staged).alias("staged_rows"))
-    counts = _both_sides(exports, staged_reviews, staged_products, lambda _: F.count(F.lit(1)))
-    return (counts.select(F.inline(F.array(row("review_export", "re", "rs"), row("product_export", "pe", "ps"))))
-            .withColumn("record_count_difference", F.col("external_rows") - F.col("staged_rows")))
+    counts = _per_export(_figures(exports, staged_reviews, staged_products), ("review_export", "product_export"),
+                         "rows", "table_name", ("external_rows", "staged_rows"))
+    return counts.withColumn("record_count_difference", F.col("external_rows") - F.col("staged_rows"))
 
 
 def null_key_count(raw_reviews: DataFrame, staged_reviews: DataFrame) -> DataFrame:
@@ -139,25 +156,20 @@ def quality_report_from(exports, staged_reviews: DataFrame, staged_products: Dat
                         review_quarantine: DataFrame, fact: DataFrame,
                         product_dim: DataFrame) -> DataFrame:
     """The ten checks over explicit tables, as ``quality_report``."""
-    rows = row_count_difference(exports, staged_reviews, staged_products)
-    counts = rows.select(
-        F.when(F.col("table_name") == "review_export", F.lit("review_row_count"))
-        .otherwise(F.lit("metadata_row_count")).alias("check_name"),
-        F.col("record_count_difference").alias("failing_count"))
-    distinct = distinct_counts(exports, staged_reviews, staged_products)
-    distinct_counts_rows = distinct.select(
-        F.when(F.col("column_name") == "reviewerID", F.lit("reviewer_distinct_count"))
-        .otherwise(F.lit("metadataid_distinct_count")).alias("check_name"),
-        (F.col("external_distinct") - F.col("staged_distinct")).alias("failing_count"))
-    nulls = null_key_count(exports.reviews, staged_reviews).select(
-        F.inline(F.array(
-            F.struct(F.lit("null_keys_external").alias("check_name"),
-                     F.col("null_count_external").alias("failing_count")),
-            F.struct(F.lit("null_keys_staged").alias("check_name"),
-                     F.col("null_count_staged").alias("failing_count")))))
-    report = (counts.unionByName(distinct_counts_rows).unionByName(nulls)
-              .unionByName(_count(check_orphans(fact, product_dim), "orphan_fact_products"))
-              .unionByName(_count(check_range(staged_reviews), "rating_out_of_range"))
+    c = F.col
+    checks = {"review_row_count": c("raw_reviews_rows") - c("staged_reviews_rows"),
+              "metadata_row_count": c("raw_products_rows") - c("staged_products_rows"),
+              "reviewer_distinct_count": c("raw_reviews_ids") - c("staged_reviews_ids"),
+              "metadataid_distinct_count": c("raw_products_ids") - c("staged_products_ids"),
+              "null_keys_external": c("raw_reviews_keyless"), "null_keys_staged": c("staged_reviews_keyless"),
+              "rating_out_of_range": c("staged_reviews_outside")}
+    counts = _figures(exports, staged_reviews, staged_products).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), value.alias("failing_count")) for name, value in checks.items()])))
+    orphans = (fact.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+               .join(product_dim.select("asin").distinct(), "asin", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failing_count"))
+               .select(F.lit("orphan_fact_products").alias("check_name"), "failing_count"))
+    report = (counts.unionByName(orphans)
               .unionByName(_count(duplicate_products(staged_products), "duplicate_product_ids"))
               .unionByName(_count(review_quarantine, "review_quarantine")))
     return report.select("check_name", F.col("failing_count").cast("bigint").alias("failing_count"),
