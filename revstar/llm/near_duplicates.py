@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
@@ -55,7 +55,7 @@ def prob_minhash(keys: np.ndarray, weights: np.ndarray, texts: int, registers: i
     """Signatures (texts, registers) of weighted sets given as (text, element) keys.
 
     Arrivals are drawn up to a time limit by which nearly all registers of a
-    text are filled. Texts with an empty register get a later limit; for the
+    text are filled. Texts with a register that isn't get a later limit; for the
     others every later arrival would lose, so they are done.
     """
     text = (keys >> _TEXT).astype(np.int64)
@@ -82,7 +82,8 @@ def prob_minhash(keys: np.ndarray, weights: np.ndarray, texts: int, registers: i
             soon = rows[2] <= limit[text]
             done.append([x[~soon] for x in rows])
             rows = [x[soon] for x in rows]
-        waiting = np.isinf(best).reshape(texts, registers).any(1)
+        # Blocks reach past the limit; what a register got from there may not be its first arrival.
+        waiting = (best.reshape(texts, registers) > limit[:, None]).any(1)
         limit[waiting] *= 1.5
         rows = [np.concatenate(x) for x in zip(*done, strict=True)]
         rows = [x[waiting[rows[4]]] for x in rows]
@@ -165,6 +166,54 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.select("src", "dst", "left", "right").mapInArrow(compare, f"src {kind}, dst {kind}")
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) to one row (doc_id, element, size) per shingle occurrence.
+
+    The second occurrence of a shingle in a text is another element than the
+    first, so the sets' Jaccard similarity is the weighted one of the texts.
+    """
+    for batch in batches:
+        first = 0
+        for words in words_of(batch.column(1)):
+            keys, counts = _shingles(words)
+            turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            text = np.repeat((keys >> _TEXT).astype(np.int64), counts)
+            element = mix(np.repeat(keys & _HASH, counts) + _STEP * turn.astype(np.uint64))
+            size = np.bincount(text, minlength=len(words.bounds) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(first + text)), pa.array(element.view(np.int64)), pa.array(size[text])],
+                names=["doc_id", "element", "size"])
+            first += len(words.bounds) - 1
+
+
+def _likely_pairs(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Pairs of ``members`` (doc_id, label, apart) with different labels, one of
+    them apart, that may be at least ``least`` similar.
+
+    Two similar sets share an element among the rarest of each: with a set's
+    elements in order of their frequency, the first (1 - least) of it and one
+    more are enough. Where in both orders the first shared one stands bounds what
+    can follow it. Both bounds are exact, so no similar pair is missed.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    elements = stored(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id")
+                      .select("doc_id", "text").mapInArrow(_elements, f"doc_id {kind}, element long, size long"), "elements")
+    common = elements.groupBy("element").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    own = Window.partitionBy("doc_id")
+    # Elements that no other member has come first in the order; only their number matters.
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "element")) - 1
+    rare = (elements.join(common, "element").withColumn("place", place)
+            .filter(F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9))
+            .select("doc_id", "element", "size", (F.col("size") - F.col("place")).alias("left")))
+    rare = stored(rare.join(members, "doc_id"), "rare")
+    other = rare.filter("apart").select("element", F.col("doc_id").alias("src"), F.col("size").alias("other_size"),
+                                        F.col("left").alias("other_left"), F.col("label").alias("other_label"))
+    overlap = (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
+    return (rare.join(other, "element")
+            .filter((F.col("label") != F.col("other_label")) & (F.least("left", "other_left") >= overlap))
+            .select(F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row (doc_id, group_id) per document; group_id is the group's smallest doc_id.
 
@@ -174,9 +223,10 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     bucket's members are compared with its hub only: the member that shares its
     buckets with the most documents, which among edited copies is the one
     closest to their common source. Where that leaves a bucket in several
-    groups, the members outside the hub's group are compared with all others.
-    So a bucket of n copies costs about n comparisons, and no candidate pair
-    between different groups is left out.
+    groups, a prefix filter over the members' rarest shingles finds every pair
+    between groups that can be similar enough. So a bucket of n copies costs
+    about n comparisons, texts that merely share a common passage cost none, and
+    no similar pair of a bucket is left out.
 
     NULL, empty and blank texts are alike to nothing and form groups of one.
     Other columns are ignored. ``doc_id`` must be unique and not NULL.
@@ -203,9 +253,10 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         member.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(hub_label, "hub", "left")
         .select("bucket", "doc_id", "hub", F.coalesce("label", "doc_id").alias("label"),
                 F.coalesce("hub_label", "hub").alias("hub_label")), "placed")
-    apart = placed.filter("label != hub_label").select("bucket", F.col("doc_id").alias("src"), F.col("label").alias("own"))
-    rest = (placed.filter("doc_id != hub").join(apart, "bucket").filter("label != own")
-            .select(F.greatest("src", "doc_id").alias("src"), F.least("src", "doc_id").alias("dst")).distinct())
+    split = placed.filter("label != hub_label").select("bucket").distinct()
+    open_docs = stored(placed.join(split, "bucket").groupBy("doc_id").agg(
+        F.first("label").alias("label"), F.max(F.col("label") != F.col("hub_label")).alias("apart")), "open")
+    rest = _likely_pairs(docs, open_docs, least)
     links = links.unionByName(_verified(rest, docs, least))
     labels = component_labels(links)
 

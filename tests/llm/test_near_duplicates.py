@@ -1,9 +1,12 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
 from rows import ODD, documents, prose
 
-from revstar.llm.near_duplicates import near_duplicate_groups
+from revstar.llm.near_duplicates import _HASH, _TEXT, near_duplicate_groups, prob_minhash
+from revstar.llm.tokens import words_of
 
 
 def _changed(text, places, seed):
@@ -48,3 +51,16 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_registers_agree_as_often_as_sets_are_similar():
+    words = [f"w{i}" for i in range(500)]
+    for size in (300, 40, 7):
+        for shift in (0, size // 10, size // 3):
+            rows = next(words_of(pa.array([" ".join(words[:size]), " ".join(words[shift:size + shift])] * 2)))
+            keys = np.concatenate([np.sort((rows.hashes[a:b] & _HASH) | (np.uint64(i) << _TEXT))
+                                            for i, (a, b) in enumerate(zip(rows.bounds[:-1], rows.bounds[1:], strict=True))])
+            found = prob_minhash(keys, np.ones(len(keys)), 4, registers=4096)
+            assert (found[0] == found[2]).all()
+            similarity = (size - shift) / (size + shift)
+            assert abs((found[0] == found[1]).mean() - similarity) < 0.04
