@@ -9,6 +9,8 @@ threshold on it decides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from .expressions import SPACES, let
 WORD = r"[^\x20\x09-\x0D]+"
 PASSAGE_WORDS = 5
 BUCKETS = 1 << 14
+PRIOR_GRAMS = 100
 #: Letters and digits, or symbols, in a row.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 
@@ -65,46 +68,54 @@ def base_figures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "text", "counted.n_words", "word_chars", "n_symbols", "n_dup_lines", "counted.n_repeat_words")
 
 
-def gram_buckets(text: Column) -> Column:
-    """Buckets of a text's hashed 1- and 2-grams; the last word pairs with the end."""
-    place = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return let(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), F.lit(0)), lambda tokens: F.concat(
-        F.transform(tokens, lambda one: place(one)),
-        F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))),
-                   lambda one, after: place(one, F.coalesce(after, F.lit(""))))))
+def _bucket(*words: Column) -> Column:
+    return F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
+
+
+def with_grams(text: Column, then: Callable[[Column, Column], Column]) -> Column:
+    """``then(1-gram bucket, 2-gram bucket)`` for each token of a text.
+
+    The last token pairs with the end of the text.
+    """
+    return let(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), F.lit(0)), lambda tokens: F.zip_with(
+        tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))),
+        lambda one, after: then(_bucket(one), _bucket(one, F.coalesce(after, F.lit(""))))))
 
 
 def gram_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with an array: for each bucket the log of its trusted over its corpus frequency.
 
-    The corpus is counted in full. Both counts are smoothed by one, which keeps
-    a bucket that neither side knows at about zero.
+    The corpus is counted in full. The trusted side starts from ``PRIOR_GRAMS``
+    n-grams spread like the corpus, so little evidence means a ratio near zero,
+    and none a ratio of zero.
     """
     def counts(rows: DataFrame, name: str) -> DataFrame:
-        return (rows.select(F.explode(gram_buckets(F.col("text"))).alias("bucket"))
+        return (rows.select(F.explode(F.flatten(with_grams(F.col("text"), F.array))).alias("bucket"))
                 .groupBy("bucket").agg(F.count(F.lit(1)).alias(name)))
 
     both = (docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
             .join(counts(trusted, "trusted"), "bucket", "left").join(counts(docs, "corpus"), "bucket", "left")
-            .select("bucket", *[(F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("trusted", "corpus")]))
+            .select("bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("trusted", "corpus")]))
     entries = both.agg(F.array_sort(F.collect_list(F.struct("bucket", "trusted", "corpus"))).alias("all"),
                        F.sum("trusted").alias("sum_trusted"), F.sum("corpus").alias("sum_corpus"))
-    return entries.select(F.transform("all", lambda one: F.log(
-        one["trusted"] / F.col("sum_trusted") / (one["corpus"] / F.col("sum_corpus")))).alias("ratios"))
+    share = lambda one: one["corpus"] / F.col("sum_corpus")
+    return entries.select(F.transform("all", lambda one: F.when(one["corpus"] == 0, 0.0).otherwise(F.log(
+        (one["trusted"] / share(one) + PRIOR_GRAMS) / (F.col("sum_trusted") + PRIOR_GRAMS)))).alias("ratios"))
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = -0.25) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, trusted: DataFrame, least_ratio: float = -0.6) -> DataFrame:
     """One row per document: the base figures, base_failed, ratio and kept.
 
     ``trusted`` (text) holds documents known to be good; without any, every
-    ratio is near zero and only base rules decide. A document fails the base
+    ratio is zero and only base rules decide. A document fails the base
     rules with fewer than 10 words or with over 20 % of its words in repeated
     passages. Of the others, those whose mean log-likelihood ratio reaches
     ``least_ratio`` are kept. NULL and empty texts have no words and fail.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    mean = let(gram_buckets(F.col("text")), lambda own: F.aggregate(
-        own, F.lit(0.0), lambda total, bucket: total + F.get("ratios", bucket)) / F.greatest(F.size(own), F.lit(1)))
+    each = with_grams(F.col("text"), lambda one, two: F.get("ratios", one) + F.get("ratios", two))
+    mean = let(each, lambda sums: F.aggregate(sums, F.lit(0.0), lambda total, x: total + x)
+               / F.greatest(2 * F.size(sums), F.lit(1)))
     return (base_figures(docs).select("*", gram_ratios(docs, trusted).scalar().alias("ratios"))
             .select("*", failed.alias("base_failed"), mean.alias("ratio")).drop("text", "ratios")
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))

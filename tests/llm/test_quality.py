@@ -54,12 +54,17 @@ def test_rules_against_plain_python(spark):
     texts = ODD + [prose(i) for i in range(30)] + [_junk(i) for i in range(10)] + [
         f"{prose(50)}\n{passage} {prose(51)}\n{passage} {prose(52)}", "same line here\n" * 9, "a b c d e a b c d e a b"]
     docs = documents(spark, texts)
-    got = {r.doc_id: r for r in apply_quality_rules(docs, docs.filter("doc_id between 11 and 40")).collect()}
+    got = {r.doc_id: r for r in apply_quality_rules(docs, docs.limit(0)).collect()}
     for i, text in enumerate(texts):
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == _figures(text)
-        assert not (r.base_failed and r.kept)
-    assert all(got[i].kept for i in range(11, 41)) and not any(got[i].kept for i in range(41, 51))
+        assert r.kept == (not r.base_failed) and r.ratio == 0
+
+
+def test_texts_unlike_the_trusted_ones_go(spark):
+    docs = documents(spark, [prose(i) for i in range(500)] + [_junk(i) for i in range(50)] + [None])
+    got = {r.doc_id: r.kept for r in apply_quality_rules(docs, docs.filter("doc_id < 400")).collect()}
+    assert got == {i: i < 500 for i in range(551)}
 
 
 def test_rules_on_empty_tables(spark):
