@@ -16,8 +16,10 @@ from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Unbroken strings of at least 16 letters, digits and the signs of encoded keys.
-CANDIDATE = r"(?<![\p{L}\p{N}+/_=.-])[A-Za-z0-9][A-Za-z0-9+/_.-]{15,}+={0,2}(?![\p{L}\p{N}])"
+#: Unbroken strings of at least 16 letters, digits and the signs of encoded keys. After a slash, as in
+#: URLs, a string ends at the next slash; elsewhere slashes may belong to the key.
+CANDIDATE = (r"(?:(?<![\p{L}\p{N}+/_.-])[A-Za-z0-9][A-Za-z0-9+/_.-]{15,}+|(?<=/)[A-Za-z0-9][A-Za-z0-9+_.-]{15,}+)"
+             r"={0,2}(?![\p{L}\p{N}])")
 NEAR = 48
 _CREDENTIAL_WORDS = r"(?i)token|secret|passw|api.?key|access.?key|auth|bearer|credential|private"
 _HARMLESS_WORDS = r"(?i)sha\d*|hash|commit|checksum|digest|uuid|revision|etag|build|example|sample|placeholder"
@@ -27,14 +29,16 @@ _TEST_PATHS = r"(?i)test|example|sample|fixture|mock|docs?\b|readme"
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     """One row per candidate: doc_id, nth, candidate, before, after, path.
 
-    ``nth`` numbers a document's candidates from 1. NULL texts have none.
+    ``nth`` numbers a document's candidates from 1. NULL texts have none. A long
+    variable name is a candidate too, and part of what stands before its value.
     """
     text = F.col("text")
     gaps, found = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     return (docs.filter(text.rlike(CANDIDATE)).select("doc_id", path.alias("path"), gaps.alias("gaps"), found.alias("found"))
-            .select("doc_id", "path", "gaps", F.posexplode("found").alias("at", "candidate"))
+            .select("doc_id", "path", "gaps", "found", F.posexplode("found").alias("at", "candidate"))
             .select("doc_id", (F.col("at") + 1).alias("nth"), "candidate",
-                    F.right(F.get("gaps", F.col("at")), F.lit(NEAR)).alias("before"),
+                    F.right(F.concat(F.coalesce(F.get("found", F.col("at") - 1), F.lit("")),
+                                     F.get("gaps", F.col("at"))), F.lit(NEAR)).alias("before"),
                     F.left(F.get("gaps", F.col("at") + 1), F.lit(NEAR)).alias("after"), "path"))
 
 

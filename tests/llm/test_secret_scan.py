@@ -33,3 +33,14 @@ def test_candidates_of_odd_rows(spark):
     got = find_candidates(docs, F.lit(None).cast("string")).collect()
     assert [(r.doc_id, r.nth, r.candidate, r.before, r.after) for r in got] == [(0, 1, "abcdefghij0123456789", "", "")]
     assert scan_secrets(docs.limit(0), _findings(spark), F.lit("")).count() == 0
+
+
+def test_assigned_values_and_url_parts_are_candidates(spark):
+    key = _hex(1)
+    texts = [f"API_KEY={key}", f"https://a.io/x?token={key}&b=1", f"see https://a.io/hooks/{key}/run", f"AWS_SECRET_ACCESS_KEY={key}"]
+    got = find_candidates(documents(spark, texts), F.lit("")).orderBy("doc_id", "nth").collect()
+    assert [(r.doc_id, r.candidate, r.before) for r in got] == [
+        (0, key, "API_KEY="), (1, key, "https://a.io/x?token="), (2, key, "see https://a.io/hooks/"),
+        (3, "AWS_SECRET_ACCESS_KEY", ""), (3, key, "AWS_SECRET_ACCESS_KEY=")]
+    secret = scan_secrets(documents(spark, texts), _findings(spark), F.lit("src")).filter("is_secret").collect()
+    assert {(r.doc_id, r.candidate) for r in secret} >= {(0, key), (1, key), (3, key)}
