@@ -17,7 +17,17 @@ ROUNDS = 8
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _IP = r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 _DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-_PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+_CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_TRUNK = r"(?:[ .-]?\(0\))?"
+#: A further digit of a phone number, unless a card number starts there.
+_NEXT = r"(?:(?!(?<=\d)[ ]\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})(?!\d))[ .()/-]{0,3}\d)"
+#: Where a country's numbers have one length, a match ends there. Elsewhere it ends with the first group that
+#: makes ten digits, so a shorter number may take in a plain number right behind it.
+_PHONE = (rf"(?<![\d+])\+(?:(?:(?:[17]|44{_TRUNK}){_NEXT}{{10}}|(?:3[134]|4[18]|61|351){_TRUNK}{_NEXT}{{9}}"
+          rf"|(?:4[57]|65|852){_NEXT}{{8}})(?!\d)"
+          rf"|{_CODE}{_TRUNK}(?:{_NEXT}{{10,14}}?|{_NEXT}{{6,9}})(?!\d|[.-]\d))")
+#: What stays of a phone number.
+_HEAD = rf"^\+{_CODE}{_TRUNK}"
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 #: Whatever may hold personal data; what a match is gets decided by ``pseudonym``.
@@ -113,16 +123,20 @@ def _new_date(key: str, date: Column) -> Column:
     return F.when((day >= 0) & (day < 65536), moved).otherwise(date)
 
 
+def _new_phone(key: str, number: Column) -> Column:
+    """Another number of the same country."""
+    head = F.regexp_extract(number, _HEAD, 0)
+    rest = F.substr(number, F.length(head) + 1)
+    return F.concat(head, let(permute_digits(key, F.regexp_replace(rest, "[^0-9]", "")), lambda new: _into_format(rest, new)))
+
+
 def pseudonym(key: str, match: Column) -> Column:
     """The pseudonym of one match of ``PERSONAL``; a number that fails its check stays."""
     digits = F.regexp_replace(match, "[^0-9]", "")
-    country = F.length(F.regexp_extract(match, r"^\+(\d{1,3})", 1))
     return (F.when(match.contains("@"), _new_email(key, match))
             .when(match.rlike(f"^(?:{_IP})$"), _new_ip(key, match))
             .when(match.rlike(f"^(?:{_DATE})$"), _new_date(key, match))
-            .when(match.startswith("+"), let(
-                F.concat(F.substr(digits, F.lit(1), country), permute_digits(key, F.substr(digits, country + 1))),
-                lambda new: _into_format(match, new)))
+            .when(match.startswith("+"), _new_phone(key, match))
             .when(match.rlike(f"^(?:{_SOCIAL})$"), let(permute_digits(key, digits), lambda new: _into_format(match, new)))
             .when(_luhn_sum(digits) % 10 == 0, let(_new_card(key, digits), lambda new: _into_format(match, new)))
             .otherwise(match))

@@ -41,6 +41,22 @@ def test_formats_and_links(spark):
     assert pseudonymise(docs, "other key").first().text != one
 
 
+def _masked(spark, texts):
+    return [r.text for r in pseudonymise(documents(spark, texts), "k").orderBy("doc_id").collect()]
+
+
+def test_phone_numbers_end_before_the_next_value(spark):
+    phone, abroad = "+1 (826) 555-4081", "+49 30 123456"
+    alone, after_ip, after_number, joined, other, other_ip, trunk, plain = _masked(spark, [
+        phone, f"{phone} 190.137.223.204", f"{phone} 120 pages", "+18265554081", abroad, f"{abroad} 190.137.223.204",
+        "+44 (0)20 7946 0958", "+44 20 7946 0958"])
+    assert alone != phone and after_number == f"{alone} 120 pages" and joined == re.sub(r"[^\d+]", "", alone)
+    for own, both in ((alone, after_ip), (other, other_ip)):
+        assert both.startswith(own + " ") and re.fullmatch(r"\d+(\.\d+){3}", both[len(own) + 1:])
+        assert not both.endswith("137.223.204")
+    assert trunk.replace("(0)", "") == plain != "+44 20 7946 0958"
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD)
     got = pseudonymise(docs, "k")
