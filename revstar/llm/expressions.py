@@ -19,7 +19,7 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
-def replace_matches(text: Column, pattern: str, replace: Callable[[Column], Column]) -> Column:
+def replace_matches(text: Column, pattern: str | Column, replace: Callable[[Column], Column]) -> Column:
     """``text`` with every match of ``pattern`` passed through ``replace``."""
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))

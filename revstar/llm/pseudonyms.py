@@ -30,8 +30,12 @@ _PHONE = (rf"(?<![\d+])\+(?:(?:(?:[17]|44{_TRUNK}){_NEXT}{{10}}|(?:3[134]|4[18]|
 _HEAD = rf"^\+{_CODE}{_TRUNK}"
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-#: Whatever may hold personal data; what a match is gets decided by ``pseudonym``.
-PERSONAL = "|".join((_EMAIL, _IP, _DATE, _PHONE, _SOCIAL, _CARD))
+#: Numbers of the length usual for their first digits, from any group of a digit run on, and longer ones.
+_USUAL_CARD = (r"(?<!\d)(?=((?:(?:4\d|5[1-5]|2[2-7]|35|6\d)(?:[ -]?\d){14}|3[47](?:[ -]?\d){13}|3[0689](?:[ -]?\d){12})"
+               r"(?!\d)))")
+_LONG_CARD = r"(?<!\d)(?=([4-6](?:[ -]?\d){12,18}(?!\d)))"
+#: Whatever may hold personal data, besides card numbers; what a match is gets decided by ``pseudonym``.
+PERSONAL = "|".join((_EMAIL, _IP, _DATE, _PHONE, _SOCIAL))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -81,6 +85,24 @@ def _new_card(key: str, digits: Column) -> Column:
     return let(body, lambda b: F.concat(b, ((10 - _luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
 
 
+def card_numbers(text: Column) -> Column:
+    """The numbers in ``text`` with a valid check digit, also next to other digits such as an expiry date."""
+    def valid(pattern: str, group: int) -> Column:
+        return F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
+                        lambda one: _luhn_sum(F.regexp_replace(one, "[^0-9]", "")) % 10 == 0)
+
+    return let(valid(_USUAL_CARD, 1), lambda usual: F.array_distinct(F.concat(usual, F.filter(
+        F.concat(valid(_LONG_CARD, 1), valid(_CARD, 0)),
+        lambda one: ~F.exists(usual, lambda part: one.contains(part))))))
+
+
+def _personal_in(text: Column) -> Column:
+    """``PERSONAL`` and the card numbers of a text as one pattern."""
+    with_cards = let(card_numbers(text), lambda cards: F.when(F.size(cards) > 0, F.concat(
+        F.lit(PERSONAL + r"|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))).otherwise(PERSONAL))
+    return F.when(text.rlike(_CARD), with_cards).otherwise(PERSONAL)
+
+
 def _into_format(match: Column, digits: Column) -> Column:
     """``match`` with its digits replaced one by one."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
@@ -131,15 +153,14 @@ def _new_phone(key: str, number: Column) -> Column:
 
 
 def pseudonym(key: str, match: Column) -> Column:
-    """The pseudonym of one match of ``PERSONAL``; a number that fails its check stays."""
+    """The pseudonym of one match of ``PERSONAL`` or one card number."""
     digits = F.regexp_replace(match, "[^0-9]", "")
     return (F.when(match.contains("@"), _new_email(key, match))
             .when(match.rlike(f"^(?:{_IP})$"), _new_ip(key, match))
             .when(match.rlike(f"^(?:{_DATE})$"), _new_date(key, match))
             .when(match.startswith("+"), _new_phone(key, match))
             .when(match.rlike(f"^(?:{_SOCIAL})$"), let(permute_digits(key, digits), lambda new: _into_format(match, new)))
-            .when(_luhn_sum(digits) % 10 == 0, let(_new_card(key, digits), lambda new: _into_format(match, new)))
-            .otherwise(match))
+            .otherwise(let(_new_card(key, digits), lambda new: _into_format(match, new))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -151,5 +172,5 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     can't hold any of these and pass unread.
     """
     text = F.col("text")
-    new = replace_matches(text, PERSONAL, lambda match: pseudonym(key, match))
+    new = let(_personal_in(text), lambda pattern: replace_matches(text, pattern, lambda match: pseudonym(key, match)))
     return docs.withColumn("text", F.when(text.rlike("[0-9@]"), new).otherwise(text))

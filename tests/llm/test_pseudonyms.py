@@ -57,6 +57,13 @@ def test_phone_numbers_end_before_the_next_value(spark):
     assert trunk.replace("(0)", "") == plain != "+44 20 7946 0958"
 
 
+def test_card_numbers_beside_other_digits(spark):
+    card = "4111 1111 1111 1111"
+    alone, expiry, code, counted, two = _masked(spark, [card, f"{card} 12/27", f"{card} 123", "2 4111111111111111", f"{card} {card}"])
+    assert alone != card and _valid(alone.replace(" ", ""))
+    assert (expiry, code, counted, two) == (f"{alone} 12/27", f"{alone} 123", "2 " + alone.replace(" ", ""), f"{alone} {alone}")
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD)
     got = pseudonymise(docs, "k")
