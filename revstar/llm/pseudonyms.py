@@ -17,6 +17,8 @@ ROUNDS = 8
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _IP = r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 _DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_D, _M = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])"
+_WRITTEN_DATE = (rf"(?<![\d./-])(?:{_D}\.{_M}\.|{_D}-{_M}-|{_M}/{_D}/|{_D}/{_M}/)(?:19|20)\d\d(?![\d-]|[./]\d)")
 _CODE = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _TRUNK = r"(?:[ .-]?\(0\))?"
 #: A further digit of a phone number, unless a card number starts there.
@@ -26,8 +28,19 @@ _NEXT = r"(?:(?!(?<=\d)[ ]\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})(?!
 _PHONE = (rf"(?<![\d+])\+(?:(?:(?:[17]|44{_TRUNK}){_NEXT}{{10}}|(?:3[134]|4[18]|61|351){_TRUNK}{_NEXT}{{9}}"
           rf"|(?:4[57]|65|852){_NEXT}{{8}})(?!\d)"
           rf"|{_CODE}{_TRUNK}(?:{_NEXT}{{10,14}}?|{_NEXT}{{6,9}})(?!\d|[.-]\d))")
+#: Numbers without a country: North American ones, and those that begin with a zero.
+_NATIONAL = (r"(?<![\d+-])(?<!\d[.,])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\d|-\d)"
+             r"|\(?0[1-9](?:(?:(?:\) ?|[ ./-]| / )?\d){8,10}?|(?:(?:\) ?|[ ./-]| / )?\d){7})(?!\d|[./-]\d))")
 #: What stays of a phone number.
-_HEAD = rf"^\+{_CODE}{_TRUNK}"
+_HEAD = rf"^(?:\+{_CODE}{_TRUNK}|\(?0|1[ .-])?"
+#: Lengths of account numbers after the country and its check digits.
+_IBAN_SIZES = {
+    11: "NO", 12: "BE", 14: "DK FO FI GL NL FK SD", 15: "MK SI", 16: "AT BA EE KZ LT LU XK MN", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "LY PT ST", 22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU"}
+_IBAN = (r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"(?:{lands.replace(' ', '|')})\d\d(?:[ ]?[A-Z0-9]){{{size}}}"
+                                          for size, lands in _IBAN_SIZES.items()) + r")(?![\p{L}\p{N}])")
 _SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 #: Numbers of the length usual for their first digits, from any group of a digit run on, and longer ones.
@@ -35,7 +48,7 @@ _USUAL_CARD = (r"(?<!\d)(?=((?:(?:4\d|5[1-5]|2[2-7]|35|6\d)(?:[ -]?\d){14}|3[47]
                r"(?!\d)))")
 _LONG_CARD = r"(?<!\d)(?=([4-6](?:[ -]?\d){12,18}(?!\d)))"
 #: Whatever may hold personal data, besides card numbers; what a match is gets decided by ``pseudonym``.
-PERSONAL = "|".join((_EMAIL, _IP, _DATE, _PHONE, _SOCIAL))
+PERSONAL = "|".join((_EMAIL, _IBAN, _IP, _DATE, _WRITTEN_DATE, _PHONE, _SOCIAL, _NATIONAL))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -60,7 +73,7 @@ def feistel(key: str, left: Column, right: Column, lefts: Column, rights: Column
 
 
 def permute_digits(key: str, digits: Column) -> Column:
-    """Another digit string of the same length (2 to 19 digits)."""
+    """Another digit string of the same length (2 to 36 digits)."""
     size = F.length(digits)
     half = F.floor(size / 2).cast("int")
     power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
@@ -145,6 +158,43 @@ def _new_date(key: str, date: Column) -> Column:
     return F.when((day >= 0) & (day < 65536), moved).otherwise(date)
 
 
+def _new_written_date(key: str, date: Column) -> Column:
+    """The pseudonym of the same day in ISO form, written like ``date``.
+
+    With slashes the month comes first, unless that number is too high for one.
+    """
+    part, sign = F.regexp_extract_all(date, F.lit("[0-9]+"), F.lit(0)), F.regexp_extract(date, "[./-]", 0)
+    one, two, year = (F.get(part, F.lit(i)) for i in range(3))
+    month_first = (sign == "/") & (one.cast("int") <= 12)
+    iso = F.concat_ws("-", year, F.lpad(F.when(month_first, one).otherwise(two), 2, "0"),
+                      F.lpad(F.when(month_first, two).otherwise(one), 2, "0"))
+    width = F.least(F.length(one), F.length(two))
+
+    def written(new: Column) -> Column:
+        short = lambda at: let(F.substr(new, F.lit(at), F.lit(2)).cast("int").cast("string"),
+                               lambda x: F.lpad(x, F.greatest(F.length(x), width), "0"))
+        day, month = short(9), short(6)
+        return F.concat(F.when(month_first, month).otherwise(day), sign, F.when(month_first, day).otherwise(month), sign,
+                        F.substr(new, F.lit(1), F.lit(4)))
+
+    return F.when(F.try_to_date(iso, "yyyy-MM-dd").isNull(), date).otherwise(let(_new_date(key, iso), written))
+
+
+def _rest_by_97(account: Column) -> Column:
+    """Remainder of a number in which letters count as 10 to 35."""
+    return F.aggregate(F.regexp_extract_all(account, F.lit("[A-Z0-9]"), F.lit(0)), F.lit(0), lambda rest, one: F.when(
+        one.rlike("[0-9]"), rest * 10 + F.ascii(one) - 48).otherwise(rest * 100 + F.ascii(one) - 55) % 97)
+
+
+def _new_iban(key: str, number: Column) -> Column:
+    """Another account of the same country with valid check digits; letters stay, and so does an invalid number."""
+    land, account = F.substring(number, 1, 2), F.substr(number, F.lit(5))
+    other = let(permute_digits(key, F.regexp_replace(account, "[^0-9]", "")), lambda new: _into_format(account, new))
+    moved = let(other, lambda new: F.concat(
+        land, F.lpad((98 - _rest_by_97(F.concat(new, land, F.lit("00")))).cast("string"), 2, "0"), new))
+    return F.when(_rest_by_97(F.concat(account, F.substring(number, 1, 4))) == 1, moved).otherwise(number)
+
+
 def _new_phone(key: str, number: Column) -> Column:
     """Another number of the same country."""
     head = F.regexp_extract(number, _HEAD, 0)
@@ -158,16 +208,20 @@ def pseudonym(key: str, match: Column) -> Column:
     return (F.when(match.contains("@"), _new_email(key, match))
             .when(match.rlike(f"^(?:{_IP})$"), _new_ip(key, match))
             .when(match.rlike(f"^(?:{_DATE})$"), _new_date(key, match))
+            .when(match.rlike(f"^(?:{_WRITTEN_DATE})$"), _new_written_date(key, match))
+            .when(match.rlike("^[A-Z]"), _new_iban(key, match))
             .when(match.startswith("+"), _new_phone(key, match))
             .when(match.rlike(f"^(?:{_SOCIAL})$"), let(permute_digits(key, digits), lambda new: _into_format(match, new)))
+            .when(match.rlike(f"^(?:{_NATIONAL})$"), _new_phone(key, match))
             .otherwise(let(_new_card(key, digits), lambda new: _into_format(match, new))))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all other columns as they are.
 
-    Mail addresses, IPv4 addresses, ISO dates from 1900 to 2079, international
-    phone numbers, social security numbers and card numbers with a valid check
+    Mail addresses, IPv4 addresses, dates from 1900 to 2079 (year-month-day,
+    day.month.year, month/day/year), international and national phone numbers,
+    social security numbers, and IBANs and card numbers with a valid check
     digit are replaced. NULL and empty texts stay. Texts without a digit or @
     can't hold any of these and pass unread.
     """

@@ -64,6 +64,23 @@ def test_card_numbers_beside_other_digits(spark):
     assert (expiry, code, counted, two) == (f"{alone} 12/27", f"{alone} 123", "2 " + alone.replace(" ", ""), f"{alone} {alone}")
 
 
+def test_written_dates_national_phones_and_ibans(spark):
+    texts = ["1984-12-03", "03.12.1984", "12/03/1984", "31.02.1984", "+1 (509) 555-6973", "(509) 555-6973", "509-555-6973",
+             "+49 171 1234567", "0171 1234567", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000 EUR",
+             "DE88 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
+    iso, dots, slashes, never, abroad, home, hyphens, mobile, zero, iban, joined, wrong, letters = _masked(spark, texts)
+    year, month, day = iso.split("-")
+    assert iso != texts[0] and (dots, slashes) == (f"{day}.{month}.{year}", f"{month}/{day}/{year}")
+    assert (never, wrong) == (texts[3], texts[11])
+    digits = lambda x: re.sub(r"\D", "", x)
+    assert home != texts[5] and digits(abroad) == "1" + digits(home) == "1" + digits(hyphens)
+    assert zero != texts[8] and digits(mobile)[2:] == digits(zero)[1:]
+    assert joined == iban.replace(" ", "") + " EUR" and letters[5:9] == "WEST"
+    for new, old in ((iban, texts[9]), (letters, texts[12])):
+        whole = new.replace(" ", "")
+        assert new != old and int("".join(str(int(c, 36)) for c in whole[4:] + whole[:4])) % 97 == 1
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD)
     got = pseudonymise(docs, "k")
