@@ -5,6 +5,9 @@ with at most e edits, the two share at least ``m - q + 1 - q * e`` q-grams that
 lie within e diagonals of each other (the q-gram lemma, m being the item's
 length). Shared q-grams are counted in overlapping diagonal bands; a banded
 alignment then decides about the few regions that reach the bound.
+
+Long items are searched as overlapping passages, each with an edit budget of its
+own, so a document that quotes only a part of an item is found too.
 """
 
 from __future__ import annotations
@@ -20,19 +23,23 @@ from pyspark.sql import functions as F
 from .tokens import BY_SPACE, words_of
 
 Q = 8
-#: Shorter items are single words or phrases that turn up by chance; they match nothing.
+#: Bytes; shorter items must be in the text as they are, and those below ``Q`` bytes match nothing.
 LEAST_LENGTH = 30
+#: Bytes of a passage at most, about 50 words.
+PASSAGE_LENGTH = 250
 _SLOTS = 22
 
 
-def _squeezed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lower-cased bytes without white space, with the bounds of each text."""
+def _squeezed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Lower-cased bytes without white space, the bounds of each text, and where words begin or end."""
     for words in words_of(texts):
         kept = BY_SPACE[words.data] > 0
         sizes = np.concatenate(([0], np.cumsum(kept)))
         ends = np.where(words.counts > 0, words.ends[np.minimum(words.bounds[1:], len(words.ends)) - 1]
                         if len(words.ends) else 0, 0)
-        yield words.data[kept], np.concatenate(([0], np.maximum.accumulate(sizes[ends])))
+        borders = np.zeros(sizes[-1] + 1, bool)
+        borders[sizes[words.starts]] = borders[sizes[words.ends]] = True
+        yield words.data[kept], np.concatenate(([0], np.maximum.accumulate(sizes[ends]))), borders
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -46,13 +53,25 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
 
+def _passages(size: int) -> list[tuple[int, int]]:
+    """Bounds of the parts of an item, and of those from the middle of one part to the middle of the next.
+
+    The parts cover the item without overlap: if it is in a text within its
+    edit budget, so is one of them.
+    """
+    parts = -(-size // PASSAGE_LENGTH)
+    halves = [size * i // (2 * parts) for i in range(2 * parts + 1)]
+    return list(zip(halves[:-2], halves[2:], strict=True))
+
+
 @dataclass
 class PassageIndex:
-    """q-grams of a block of benchmark items."""
+    """q-grams of the passages of a block of benchmark items."""
 
     items: list
+    owner: list[int]           # number of each passage's item
     texts: list[np.ndarray]
-    edits: np.ndarray          # edit budget of each item
+    edits: np.ndarray          # edit budget of each passage
     least: np.ndarray          # shared q-grams that the budget implies
     grams: np.ndarray          # sorted distinct q-grams
     first: np.ndarray          # bounds of each one's places
@@ -69,24 +88,27 @@ class PassageIndex:
 
 
 def index_passages(items: list, texts: list[str | None], error_rate: float = 0.05) -> PassageIndex:
-    """Index items by their q-grams; an item may differ by ``error_rate`` of its length."""
-    kept_items, kept, grams, owner, at = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
+    """Index items by their q-grams; a passage may differ by ``error_rate`` of its length."""
+    kept_items, owners, kept, grams, owner, at = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
     first = 0
-    for data, bounds in _squeezed(pa.array(texts, pa.large_string())):
+    for data, bounds, _ in _squeezed(pa.array(texts, pa.large_string())):
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            if b - a >= LEAST_LENGTH:
-                grams.append(_grams(data[a:b]))
+            if b - a < Q:
+                continue
+            for start, end in _passages(b - a):
+                grams.append(_grams(data[a + start:a + end]))
                 owner.append(np.full(len(grams[-1]), len(kept)))
                 at.append(np.arange(len(grams[-1])))
-                kept_items.append(items[first + i])
-                kept.append(data[a:b].copy())
+                owners.append(len(kept_items))
+                kept.append(data[a + start:a + end].copy())
+            kept_items.append(items[first + i])
         first += len(bounds) - 1
     grams, owner, at = map(np.concatenate, (grams, owner, at))
     order = np.argsort(grams, kind="stable")
     distinct, start = np.unique(grams[order], return_index=True)
     sizes = np.array([len(x) for x in kept], int)
-    edits = np.minimum((sizes * error_rate).astype(int), (sizes - 2 * Q) // Q)
-    return PassageIndex(kept_items, kept, edits, sizes - Q + 1 - Q * edits, distinct,
+    edits = np.where(sizes < LEAST_LENGTH, 0, np.minimum((sizes * error_rate).astype(int), (sizes - 2 * Q) // Q))
+    return PassageIndex(kept_items, owners, kept, edits, sizes - Q + 1 - Q * edits, distinct,
                         np.append(start, len(order)), owner[order], at[order])
 
 
@@ -148,33 +170,47 @@ def _distances(index: PassageIndex, data, bounds, text, item, diagonal) -> np.nd
     return best
 
 
+def _stands_alone(item: np.ndarray, data: np.ndarray, low: int, high: int, borders: np.ndarray, near: int) -> bool:
+    """Whether a short item is at ``near`` or one byte on, and not inside of longer ASCII words."""
+    def cut(at: int) -> bool:
+        return low < at < high and not borders[at] and all(x < 128 and chr(x).isalnum() for x in data[at - 1:at + 1])
+
+    return any(low <= at <= high - len(item) and np.array_equal(data[at:at + len(item)], item)
+               and not cut(at) and not cut(at + len(item)) for at in (near, near + 1))
+
+
 def find_passages(texts: pa.Array, index: PassageIndex) -> list[tuple[int, int, int]]:
-    """(text number, item number, edits) of every item that a text holds, without repeats."""
+    """(text number, item number, edits) of every item of which a text holds a passage, without repeats.
+
+    ``edits`` are those of the passage that fits best.
+    """
     found: dict[tuple[int, int], int] = {}
     first = 0
-    for data, bounds in _squeezed(texts):
+    for data, bounds, borders in _squeezed(texts):
         text, item, diagonal = _regions(index, data, bounds)
         for start in range(0, len(text), 2000):
             part = slice(start, start + 2000)
             edits = _distances(index, data, bounds, text[part], item[part], diagonal[part])
-            for t, i, e in zip(text[part].tolist(), item[part].tolist(), edits.tolist(), strict=True):
-                if e <= index.edits[i]:
-                    found[first + t, i] = min(e, found.get((first + t, i), e))
+            for t, i, d, e in zip(text[part].tolist(), item[part].tolist(), diagonal[part].tolist(), edits.tolist(), strict=True):
+                if e <= index.edits[i] and (len(index.texts[i]) >= LEAST_LENGTH or _stands_alone(
+                        index.texts[i], data, bounds[t], bounds[t + 1], borders, bounds[t] + d)):
+                    key = first + t, index.owner[i]
+                    found[key] = min(e, found.get(key, e))
         first += len(bounds) - 1
     return [(t, i, e) for (t, i), e in sorted(found.items())]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_chars: int = 8_000_000,
                       error_rate: float = 0.05) -> DataFrame:
-    """One row (doc_id, item_id, edits) per document and benchmark item that it holds.
+    """One row (doc_id, item_id, edits) per document and benchmark item that it holds, in whole or by a passage.
 
     The benchmark's size is measured first. It is sent to the tasks in blocks of
     about ``block_chars`` characters, and the documents are read once per block,
-    so any benchmark fits in memory. NULL texts on either side, and items of
-    fewer than 30 letters, match nothing. An item given twice is reported twice.
+    so any benchmark fits in memory. Items below 30 bytes count only
+    if found unchanged. NULL texts on either side, and items below 8 bytes, match nothing. An item given twice is reported twice.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= LEAST_LENGTH)
+    items = benchmark.select("item_id", "text").filter(F.octet_length("text") >= Q)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_chars))
     kinds = [x.schema[c].dataType.simpleString() for x, c in ((docs, "doc_id"), (benchmark, "item_id"))]

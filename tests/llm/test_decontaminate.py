@@ -45,3 +45,12 @@ def test_odd_rows_case_blocks_and_short_items(spark):
     assert sorted(map(tuple, benchmark_matches(docs, bench, block_chars=100).collect())) == want
     assert benchmark_matches(docs, bench.limit(0)).count() == 0
     assert benchmark_matches(docs.limit(0), bench).count() == 0
+
+
+def test_parts_of_long_items_and_short_items(spark):
+    long = prose(3, 200)
+    bench = spark.createDataFrame([(1, long), (2, "日本の首都はどこですか"), (3, "Is it on top?")], "item_id long, text string")
+    texts = [f"{prose(5)} {long[:len(long) * 3 // 4]} {prose(6)}", long[:90], "問題：日本の首都はどこですか。東京",
+             "So is it  on top? Yes", "this it on top?"]
+    got = {(r.doc_id, r.item_id) for r in benchmark_matches(documents(spark, texts), bench).collect()}
+    assert got == {(0, 1), (2, 2), (3, 3)}
