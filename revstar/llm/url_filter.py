@@ -55,15 +55,35 @@ def redirect_target(url: Column) -> Column:
         F.lit("https://"), host, path, F.when(kept == "", "").otherwise(F.concat(F.lit("?"), kept))))
 
 
+def _without_dots(address: Column) -> Column:
+    """``address`` (from the path on) with ``.`` and ``..`` steps carried out."""
+    path = F.regexp_extract(address, r"^[^?#]*", 0)
+    steps = F.aggregate(F.split(path, "/", -1), F.array().cast("array<string>"), lambda done, one: F.when(
+        one == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        one == ".", done).otherwise(F.concat(done, F.array(one))))
+    return F.concat(F.array_join(steps, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""),
+                    F.substr(address, F.length(path) + 1))
+
+
+def linked_address(link: Column, url: Column) -> Column:
+    """The whole address that ``link`` means on the page ``url``; NULL if it names only the page itself."""
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when((site == "") | link.rlike("^(#|$)"), None)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+            .when(link.startswith("/"), F.concat(site, _without_dots(link)))
+            .when(link.startswith("?"), F.concat(site, path, link))
+            .otherwise(F.concat(site, _without_dots(F.concat(F.regexp_replace(path, "[^/]*$", ""), link)))))
+
+
 def named_targets(html: Column, url: Column) -> Column:
     """Addresses that a page names as its canonical form or sends its readers to."""
     tags = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     wanted = F.filter(tags, lambda tag: tag.rlike(r"""(?i)\brel\s*=\s*["']?canonical\b|http-equiv\s*=\s*["']?refresh\b"""))
     links = F.transform(wanted, lambda tag: F.regexp_extract(
         tag, r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'>\s]+)""", 1))
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    whole = F.transform(links, lambda link: F.when(link.startswith("/"), F.concat(site, link)).otherwise(link))
-    return F.filter(whole, lambda link: link.contains("://"))
+    return F.filter(F.transform(links, lambda link: linked_address(link, url)), lambda link: link.contains("://"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:

@@ -1,4 +1,6 @@
-from revstar.llm.url_filter import judge_urls
+from pyspark.sql import functions as F
+
+from revstar.llm.url_filter import judge_urls, linked_address
 
 PAGES = [  # url, html, verdict, rule
     ("http://Shop.EXAMPLE.net/en/1?x=/y", None, "allow", "example.net/en/"),
@@ -24,3 +26,16 @@ def test_verdicts(spark):
     assert got[len(rows)].verdict == "block"                                            # a repeated address
     assert (got[0].host, got[0].path, got[10].host, got[11].path) == ("shop.example.net", "/en/1", "", "")
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_relative_links(spark):
+    page = "http://a.info/de/x.html?k=1"
+    want = {"page.html": "http://a.info/de/page.html", "//bad.net/y": "http://bad.net/y", "/z": "http://a.info/z",
+            "../fr/./y?u=../v": "http://a.info/fr/y?u=../v", "..": "http://a.info/", "?k=2": "http://a.info/de/x.html?k=2",
+            "in?to=https://b.info/": "http://a.info/de/in?to=https://b.info/", "https://b.info/c": "https://b.info/c", "#top": None}
+    links = spark.createDataFrame([(x,) for x in want], "link string")
+    assert {r[0]: r[1] for r in links.select("link", linked_address(F.col("link"), F.lit(page))).collect()} == want
+    pages = spark.createDataFrame([(1, "https://a.info/1", '<link rel="canonical" href="//bad.net/y">'),
+                                   (2, "https://www.example.com", '<link rel="canonical" href="de/9">')],
+                                  "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(pages).collect()} == {"block"}
