@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings
 from ..sources.tables import read_table
+from .byte_bpe import decode_ids, encode_texts, read_ranks
 from .decontaminate import benchmark_matches
+from .hard_negatives import mine_hard_negatives
 from .language_id import identify_languages, language_sample, train_language_model
+from .lexical_search import search_documents
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
 from .pseudonyms import pseudonymise
@@ -97,3 +102,26 @@ def secrets_found(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return scan_secrets(docs, findings, F.col("source")).select(
         "doc_id", "nth", F.substring("candidate", 1, 4).alias("begins"), F.sha2("candidate", 256).alias("digest"),
         "score", "is_secret")
+
+
+def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = decode_ids(encode_texts(documents(spark, folder), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector gets another label first, so classes overlap."""
+    apply_settings(spark)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return search_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))

@@ -8,7 +8,7 @@ memory follows the chunk (or the longest single text), not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,12 +89,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def words_of(texts: pa.Array, classes: np.ndarray = BY_SPACE) -> Iterator[Words]:
+def words_of(texts: pa.Array, classes: np.ndarray = BY_SPACE, lower: Callable = pc.utf8_lower) -> Iterator[Words]:
     """Lower-cased words of a text array, chunk after chunk in order.
 
     NULL and empty texts have no words; every text belongs to exactly one chunk.
     """
-    lowered = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lowered = lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     if isinstance(lowered, pa.ChunkedArray):
         lowered = lowered.combine_chunks()
     _, offsets, data = lowered.buffers()
