@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 #: Pre-tokens: English contractions, then runs of letters, digits or other signs with one leading space, then white space.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Ids of pre-tokens that a worker remembers, about, and the characters that it encodes at a time.
-REMEMBERED_IDS, CHUNK_CHARS = 4_000_000, 16_000_000
+REMEMBERED_IDS, CHUNK_CHARS = 3_000_000, 6_000_000
 
 
 def read_ranks(path: str) -> bytes:
