@@ -34,22 +34,22 @@ def with_year_month(fact: DataFrame, date_dim: DataFrame | None = None) -> DataF
     return fact.join(days, "date_id", "left")
 
 
-def monthly_parts(fact: DataFrame, dim: DataFrame, label: str,
-                  date_dim: DataFrame | None = None) -> DataFrame:
-    """Per (year_month, label): sum of rating hundredths, fact rows, reviews,
-    and the count-weighted sum of hundredths."""
-    c = F.col
-    per_product = (with_year_month(fact, date_dim)
-                   .groupBy("year_month", "asin")
-                   .agg(F.sum(X.hundredths(c("average_rating"))).alias("_h"),
-                        F.count(F.lit(1)).alias("_rows"),
-                        F.sum("review_count").alias("_reviews"),
-                        F.sum(X.hundredths(c("average_rating")) * c("review_count")).alias("_wh")))
+def product_months(fact: DataFrame, date_dim: DataFrame | None = None) -> DataFrame:
+    """Per (year_month, asin): sum of rating hundredths, fact rows, reviews, and
+    the hundredths weighted by reviews. Sums, so any report adds them up further."""
+    c, sums = F.col, lambda value, name: F.sum(value).cast("bigint").alias(name)
+    hundredths = X.hundredths(c("average_rating"))
+    return (with_year_month(fact, date_dim).groupBy("year_month", "asin")
+            .agg(sums(hundredths, "rating_hundredths"), F.count(F.lit(1)).alias("fact_rows"),
+                 sums(c("review_count"), "reviews"), sums(hundredths * c("review_count"), "weighted_hundredths")))
+
+
+def label_months(months: DataFrame, dim: DataFrame, label: str) -> DataFrame:
+    """``product_months`` added up by the current ``label`` of each product."""
     labels = current_versions(dim).select("asin", label)
-    return (per_product.join(labels, "asin", "left")
-            .groupBy("year_month", label)
-            .agg(F.sum("_h").alias("_h"), F.sum("_rows").alias("_rows"),
-                 F.sum("_reviews").alias("_reviews"), F.sum("_wh").alias("_wh")))
+    sums = ["rating_hundredths", "fact_rows", "reviews", "weighted_hundredths"]
+    return (months.join(labels, "asin", "left").groupBy("year_month", label)
+            .agg(*[F.sum(name).alias(name) for name in sums]))
 
 
 def order_metrics(df: DataFrame, label: str, rating: str = "avg_review_rating") -> DataFrame:
@@ -66,20 +66,24 @@ def monthly_rating(fact: DataFrame, dim: DataFrame, label: str, count_rows: bool
     fact rows when ``count_rows``. Products without a current version form a
     NULL label group.
     """
-    parts = monthly_parts(fact, dim, label, date_dim)
-    total = F.col("_rows") if count_rows else F.col("_reviews")
-    out = parts.select("year_month", label,
-                       X.mean_of_hundredths(F.col("_h"), F.col("_rows")).alias("avg_review_rating"),
-                       total.cast("bigint").alias("total_reviews"))
-    return order_metrics(out, label)
+    return order_metrics(rating_report(product_months(fact, date_dim), dim, label, count_rows), label)
+
+
+def rating_report(months: DataFrame, dim: DataFrame, label: str, count_rows: bool = False) -> DataFrame:
+    """``monthly_rating``, unordered, from the months' product sums."""
+    total = F.col("fact_rows") if count_rows else F.col("reviews")
+    return label_months(months, dim, label).select(
+        "year_month", label,
+        X.mean_of_hundredths(F.col("rating_hundredths"), F.col("fact_rows")).alias("avg_review_rating"),
+        total.cast("bigint").alias("total_reviews"))
 
 
 def weighted_monthly_rating(fact: DataFrame, dim: DataFrame, label: str = "category") -> DataFrame:
     """Monthly rating weighting each fact row by its review count."""
-    parts = monthly_parts(fact, dim, label)
+    parts = label_months(product_months(fact), dim, label)
     return parts.select("year_month", label,
-                        X.mean_of_hundredths(F.col("_wh"), F.col("_reviews")).alias("weighted_rating"),
-                        F.col("_reviews").cast("bigint").alias("total_reviews"))
+                        X.mean_of_hundredths(F.col("weighted_hundredths"), F.col("reviews")).alias("weighted_rating"),
+                        F.col("reviews").cast("bigint").alias("total_reviews"))
 
 
 def exclude_placeholders(df: DataFrame, label: str = "brand",

@@ -5,8 +5,8 @@ Both paths write every table to the versioned store and commit per batch.
 * ``full_refresh`` rebuilds all tables from the exports in one pass per
   table (the replay operators), which is what a backfill over many batches
   should cost: one shuffle per table, not one join per batch.
-* ``load_batch`` applies a single batch, writing only the days of the fact that it touches, to the newest committed state with
-  the merge operators (insert-only dates, type-2 products, fact upsert).
+* ``load_batch`` applies a single batch to the newest committed state, writing only the
+  days, groups of products and report months that it touches (see ``upkeep``).
   ``run_loads`` calls it for every batch after the last commit, which is
   also how an interrupted run resumes.
 
@@ -20,16 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import maintenance as M
-from ..operators import metrics as R
 from ..operators import quality as Q
 from ..operators import staging as S
 from ..operators import star
 from ..operators.contract import enforce_not_null
-from ..schemas import NOT_NULL, REVIEW_FACT
-from ..session import stored
-from ..sources.store import TableStore
+from ..schemas import NOT_NULL, STORED
+from ..sources.store import Parts, TableStore
 from ..sources.tables import RawExports
-from .warehouse import Warehouse
+from . import upkeep as U
 
 # Tables that hold cumulative state; the others hold one load's output.
 STATE_TABLES = ("date_dim", "product_dim", "fact")
@@ -43,138 +41,93 @@ def schedule_rows(batches: DataFrame) -> list[tuple[int, object]]:
     return [(r["batch_id"], r["loaded_at"]) for r in rows.orderBy("batch_id").collect()]
 
 
-def _write_state(store: TableStore, batch: int, tables: dict[str, DataFrame]) -> dict[str, str]:
-    paths = {}
-    guards = {"staged_reviews": "stage_reviews", "staged_products": "stage_product_metadata",
-              "date_dim": "date_dim", "product_dim": "product_dim"}
-    for name, df in tables.items():
-        if name in guards:
-            df = enforce_not_null(df, NOT_NULL[guards[name]], name)
-        paths[name] = store.write(df, name, batch)
-    return paths
+def stage_batches(store: TableStore, exports: RawExports, batch: int) -> tuple[dict[str, Parts], str]:
+    """Stage export lines and quarantine failing ones, each kept by export batch.
 
+    Returns the new parts of the staged tables and the path of the product quarantine.
+    """
+    by = ["batch_id"]
+    staged, quarantine = S.split_reviews(exports.reviews)
+    products = S.stage_product_metadata(S.clean_product_metadata(exports.products))
+    parts = {
+        "staged_reviews": store.write_parts(enforce_not_null(staged, NOT_NULL["stage_reviews"], "staged_reviews"),
+                                            "staged_reviews", batch, by),
+        "review_quarantine": store.write_parts(quarantine, "review_quarantine", batch, by),
+        "staged_products": store.write_parts(
+            enforce_not_null(products, NOT_NULL["stage_product_metadata"], "staged_products"), "staged_products", batch, by)}
+    rejected = star.rejected_fact_rows(store.read_parts("staged_reviews", parts["staged_reviews"]))
+    parts["rejected_fact_rows"] = store.write_parts(rejected, "rejected_fact_rows", batch, by)
+    return parts, store.write(S.product_validation_errors(exports.products), "product_quarantine", batch)
 
-def merge_fact_days(store: TableStore, rows: DataFrame, batch: int, before: str | None) -> tuple[str, str]:
-    """Merge one batch's fact rows into the days that they fall on.
 
-    ``before`` is the path of the fact's day index before the batch. Only
-    touched days are read and written; the files of all others stay. Returns
-    the paths of the new day index and of the change report: one row (batch_id,
-    date_value, inserted_rows, updated_rows, row_count) per touched day.
-    """
-    spark = store.spark
-    rows = stored(enforce_not_null(rows, NOT_NULL["review_fact"], "fact"), "fact-rows")
-    index = spark.read.parquet(before) if before else None
-    old = store.read_days(index, rows) if before else None
-    merged = M.merge_upsert(old.select(*rows.columns), rows) if old is not None else rows
-    days = store.write_days(merged, "fact", batch, index, cluster_by="asin")
-
-    count = lambda df, name: df.groupBy("date_value").agg(F.count(F.lit(1)).alias(name))
-    touched = count(rows, "_came").join(
-        count(store.read_days(spark.read.parquet(days), rows), "row_count") if not rows.isEmpty()
-        else count(rows, "row_count"), "date_value")
-    held = (touched.join(count(old, "_held"), "date_value", "left") if old is not None
-            else touched.withColumn("_held", F.lit(0)))
-    inserted = F.col("row_count") - F.coalesce("_held", F.lit(0))
-    changes = held.select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", inserted.alias("inserted_rows"),
-                          (F.col("_came") - inserted).alias("updated_rows"), "row_count")
-    return days, store.write(changes, "fact_changes", batch)
-
-
-def _reports(store: TableStore, batch: int, paths: dict[str, str], exports: RawExports,
-             publish: bool = True) -> dict[str, str]:
-    """Quality report, and with ``publish`` both monthly reports, from the
-    tables just written."""
-    spark = store.spark
-    t = {name: spark.read.parquet(p) for name, p in paths.items()}
-    t["fact"] = store.read_days(t["fact_days"])
-    if t["fact"] is None:
-        t["fact"] = spark.createDataFrame([], REVIEW_FACT)
-    report = Q.quality_report_from(exports, t["staged_reviews"], t["staged_products"],
-                                   t["review_quarantine"], t["fact"], t["product_dim"])
-    out = {"quality_report": store.write(report, "quality_report", batch)}
-    if not publish:
-        return out
-    out.update({"metrics_category": store.write(
-               R.monthly_rating(t["fact"], t["product_dim"], "category", date_dim=t["date_dim"]),
-               "metrics_category", batch),
-           "metrics_brand": store.write(
-               R.monthly_rating(t["fact"], t["product_dim"], "brand", date_dim=t["date_dim"]),
-               "metrics_brand", batch)})
-    return out
+def write_dates(store: TableStore, dates: DataFrame, batch: int) -> str:
+    return store.write(enforce_not_null(dates, NOT_NULL["date_dim"], "date_dim").coalesce(1), "date_dim", batch)
+
+
+def write_quality(store: TableStore, exports: RawExports, staged: dict[str, Parts], state: dict[str, Parts], batch: int) -> str:
+    """The checks over the lines just staged, the fact and the dimension."""
+    read = lambda table, parts: store.read_parts(table, parts[table])
+    report = Q.quality_report_from(exports, *[read(t, staged) for t in ("staged_reviews", "staged_products", "review_quarantine")],
+                                   *[read(t, state) for t in ("fact", "product_dim")])
+    return store.write(report, "quality_report", batch)
 
 
 def full_refresh(spark: SparkSession, exports: RawExports, root: str,
                  null_safe: bool = False) -> TableStore:
     """Rebuild every table from the exports and commit at the last batch."""
     store = TableStore(spark, root)
-    wh = Warehouse(exports, null_safe=null_safe)
-    last = schedule_rows(exports.batches)[-1][0]
-    staged_paths = _write_state(store, last, {
-        "staged_reviews": wh.staged_reviews, "review_quarantine": wh.review_quarantine,
-        "staged_products": wh.staged_products,
-        "product_quarantine": S.product_validation_errors(exports.products)})
-    staged_r = spark.read.parquet(staged_paths["staged_reviews"])
-    staged_p = spark.read.parquet(staged_paths["staged_products"])
-    first = schedule_rows(exports.batches)[0][0]
-    state_paths = _write_state(store, last, {
-        "date_dim": star.build_date_dim(staged_r),
-        "product_dim": M.replay_scd2(M.dimension_events(staged_p, exports.batches, first), null_safe),
-    })
-    fact = star.replay_fact_upsert(star.fact_rows_by_batch(staged_r, exports.batches)).select(*star.FACT_COLUMNS)
-    days = store.write_days(enforce_not_null(fact, NOT_NULL["review_fact"], "fact"), "fact", last, None, cluster_by="asin")
-    paths = {**staged_paths, **state_paths, "fact_days": days,
-             "rejected_fact_rows": store.write(star.rejected_fact_rows(staged_r), "rejected_fact_rows", last)}
-    paths.update(_reports(store, last, paths, exports))
-    store.commit(last, paths)
+    schedule = schedule_rows(exports.batches)
+    first, last = schedule[0][0], schedule[-1][0]
+    staged, quarantine = stage_batches(store, exports, last)
+    reviews, products = (store.read_parts(t, staged[t]) for t in ("staged_reviews", "staged_products"))
+    versions = M.replay_scd2(M.dimension_events(products, exports.batches, first), null_safe)
+    fact = star.replay_fact_upsert(star.fact_rows_by_batch(reviews, exports.batches)).select(*star.FACT_COLUMNS)
+    state = {table: {} for table in STORED} | staged | {
+        "product_dim": U.write_products(store, versions, last), "fact": U.write_fact_days(store, fact, last)}
+    months = {part.removeprefix("date_value=")[:7] for part in state["fact"]}
+    nothing = spark.createDataFrame([], "asin string, category boolean, brand boolean")
+    state, touched = U.refresh_reports(store, last, state, months, nothing)
+    store.commit(last, {"date_dim": write_dates(store, star.build_date_dim(reviews), last), "product_quarantine": quarantine,
+                        "report_changes": store.write(touched, "report_changes", last),
+                        "quality_report": write_quality(store, exports, staged, state, last)}, state)
     return store
 
 
 def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
-               null_safe: bool = False, publish: bool = False) -> dict[str, str]:
-    """Apply one batch to the newest committed state and commit the result.
+               null_safe: bool = False) -> dict[str, Parts]:
+    """Apply one batch to the newest committed state and commit the result, reports included.
 
-    With ``publish`` the monthly reports are rewritten too. The newest
-    committed batch may be loaded again, which changes nothing: dates are
+    The newest committed batch may be loaded again, which changes nothing: dates are
     insert-only, unchanged products keep their version and an upsert of the same
     rows rewrites the same values. Any other batch than that one or the next
-    raises, since a gap or an old batch would leave a wrong state.
+    raises, since a gap or an old batch would leave a wrong state (see ``corrections``
+    for a batch that comes late).
     """
-    spark = store.spark
     order = [b for b, _ in schedule_rows(exports.batches)]
     done = store.last_committed()
     allowed = order[:1] if done is None else [done, *order[order.index(done) + 1:][:1]]
     if batch not in allowed:
         raise ValueError(f"batch {batch} can't follow batch {done}; load one of {allowed}")
-    prev = store.manifest()
+    before, dates = store.parts(), store.read("date_dim")
     in_batch = F.col("batch_id") == batch
-    raw = RawExports(exports.reviews.filter(in_batch), exports.products.filter(in_batch),
-                     exports.batches)
-    staged_r, quarantine = S.split_reviews(raw.reviews)
-    staged_p = S.stage_product_metadata(S.clean_product_metadata(raw.products))
-    paths = _write_state(store, batch, {
-        "staged_reviews": staged_r, "review_quarantine": quarantine,
-        "staged_products": staged_p,
-        "product_quarantine": S.product_validation_errors(raw.products)})
-    staged_r = spark.read.parquet(paths["staged_reviews"])
-    staged_p = spark.read.parquet(paths["staged_products"])
-
-    dates = star.build_date_dim(staged_r)
-    rows = star.review_fact_build(staged_r, exports.batches, batch)
-    if batch != order[0]:
-        old = {t: spark.read.parquet(prev[t]) for t in ("date_dim", "product_dim")}
-        dates = M.merge_insert_only(old["date_dim"], dates, "date_id")
-        source = S.standardize_products(staged_p, exports.batches)
-        dim = M.scd2_apply(old["product_dim"], source, loaded_at, null_safe)
-    else:
-        dim = M.scd2_initial_load(staged_p, loaded_at)
-    paths.update(_write_state(store, batch, {"date_dim": dates, "product_dim": dim}))
-    paths["rejected_fact_rows"] = store.write(star.rejected_fact_rows(staged_r), "rejected_fact_rows", batch)
-    paths["fact_days"], paths["fact_changes"] = merge_fact_days(
-        store, rows, batch, prev["fact_days"] if batch != order[0] else None)
-    paths.update(_reports(store, batch, paths, raw, publish=publish))
-    store.commit(batch, paths)
-    return paths
+    raw = RawExports(exports.reviews.filter(in_batch), exports.products.filter(in_batch), exports.batches)
+    staged, quarantine = stage_batches(store, raw, batch)
+    reviews, products = (store.read_parts(t, staged[t]) for t in ("staged_reviews", "staged_products"))
+    state = {table: parts | staged.get(table, {}) for table, parts in before.items()}
+
+    new_dates = star.build_date_dim(reviews)
+    state["fact"], changes, months = U.merge_fact_days(
+        store, star.review_fact_build(reviews, exports.batches, batch), batch, state["fact"])
+    source = M.initial_load_rows(products) if batch == order[0] else S.standardize_products(products, exports.batches)
+    state["product_dim"], versions = U.merge_products(store, source, loaded_at, batch, state["product_dim"], null_safe)
+    state, touched = U.refresh_reports(store, batch, state, months, U.relabelled(versions))
+    store.commit(batch, {
+        "date_dim": write_dates(store, new_dates if dates is None else M.merge_insert_only(dates, new_dates, "date_id"), batch),
+        "product_quarantine": quarantine, "fact_changes": changes,
+        "product_changes": store.write(versions, "product_changes", batch),
+        "report_changes": store.write(touched, "report_changes", batch),
+        "quality_report": write_quality(store, raw, staged, state, batch)}, state)
+    return state
 
 
 def run_loads(spark: SparkSession, exports: RawExports, root: str, through: int | None = None,

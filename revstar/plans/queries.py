@@ -26,6 +26,7 @@ from ..sources import csv as C
 from ..sources.store import TableStore, write_table
 from ..sources.tables import RawExports, read_exports
 from . import pipeline as P
+from . import upkeep as U
 from .warehouse import Warehouse
 
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM.fields]
@@ -204,11 +205,11 @@ def fact_merge_touched_days(spark: SparkSession, folder: str, root: str | None =
     wh = _wh(spark, folder)
     store = TableStore(spark, root or scratch_path(spark, "fact-days"))
     rows = stored(wh.fact_by_batch, "fact-by-batch")
-    days = None
+    parts = store.parts()
     for batch, _ in P.schedule_rows(wh.exports.batches):
-        days, changes = P.merge_fact_days(store, rows.filter(F.col("batch_id") == batch).select(*star.FACT_COLUMNS),
-                                          batch, days)
-        store.commit(batch, {"fact_days": days, "fact_changes": changes})
+        of_batch = rows.filter(F.col("batch_id") == batch).select(*star.FACT_COLUMNS)
+        parts["fact"], changes, _ = U.merge_fact_days(store, of_batch, batch, parts["fact"])
+        store.commit(batch, {"fact_changes": changes}, parts)
     return spark.read.parquet(*store.latest_paths("fact_changes"))
 
 

@@ -51,6 +51,29 @@ REVIEW_FACT = _struct(
     ("review_count", L), ("start_date", T.DateType()),
     ("load_timestamp", T.TimestampType()))
 
+REVIEW_QUARANTINE = _struct(("row_index", L), ("batch_id", L), ("reason", S))
+
+REJECTED_FACT_ROWS = _struct(
+    ("row_index", L), ("batch_id", L), ("reviewerID", S), ("asin", S),
+    ("reviewDate", T.DateType()), ("unixReviewTime", L), ("reason", S))
+
+# Ratings of a product in a month, summed; the monthly reports are built from it.
+PRODUCT_MONTHS = _struct(
+    ("year_month", S), ("asin", S), ("rating_hundredths", L), ("fact_rows", L),
+    ("reviews", L), ("weighted_hundredths", L))
+
+MONTHLY_CATEGORY, MONTHLY_BRAND = (_struct(
+    ("year_month", S), (label, S), ("avg_review_rating", D), ("total_reviews", L))
+    for label in ("category", "brand"))
+
+# Tables that a store keeps in parts, so that a load writes only what it changes.
+STORED = {
+    "staged_reviews": STAGED_REVIEWS, "staged_products": STAGED_METADATA,
+    "review_quarantine": REVIEW_QUARANTINE, "rejected_fact_rows": REJECTED_FACT_ROWS,
+    "fact": REVIEW_FACT, "product_dim": PRODUCT_DIM, "product_months": PRODUCT_MONTHS,
+    "metrics_category": MONTHLY_CATEGORY, "metrics_brand": MONTHLY_BRAND,
+}
+
 # Columns each table may never hold NULL in; the writers enforce them.
 NOT_NULL = {
     "stage_reviews": ["reviewerID", "asin"],

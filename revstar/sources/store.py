@@ -2,27 +2,39 @@
 
 Layout under a root folder::
 
-    tables/<table>/b<batch>-<id>/    Parquet written by one load attempt
-    tables/<table>_days/...          for a table kept by day: which folder holds a day
-    commits/b<batch>-<id>/           JSON rows: batch_id, table, path
+    tables/<table>/b<batch>-<id>/             Parquet written by one load attempt
+    tables/<table>/load=b<batch>-<id>/<part>/ the same for a table kept in parts (days, months, groups)
+    tables/parts/b<batch>-<id>/               which folders hold each part after the load
+    commits/b<batch>-<id>/                    JSON rows: batch_id, table, path
 
 A load writes every table of its batch to fresh folders and only then
 writes its commit record; readers resolve tables through the newest commit.
 Output of an attempt that never committed is ignored, so an interrupted
 load leaves the previous state intact and a restart simply tries again.
-Nothing is overwritten or deleted.
+Nothing is overwritten.
+
+A load writes only the parts that it changes. The index of parts names the folders of
+all others where they are, and a table is read in one scan however many loads
+wrote it. The index has an entry for each part, so the driver holds it as a dict:
+days and months are bounded by the calendar, groups by their number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..schemas import STORED
+
+#: Folders of each part of a table, below the table's own folder.
+Parts = dict[str, list[str]]
+
+PARTS_SCHEMA = "table string, part string, folder string"
 COMMIT_SCHEMA = "batch_id bigint, table string, path string, committed_at timestamp"
 
 
@@ -30,6 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: set[str] = set()      # part folders that this object wrote
 
     # writing ---------------------------------------------------------------
     def new_path(self, table: str, batch: int) -> str:
@@ -42,39 +55,47 @@ class TableStore:
         write_table(df, path, partition_by, cluster_by)
         return path
 
-    def commit(self, batch: int, paths: dict[str, str]) -> None:
-        """Record that every table of ``batch`` is written."""
+    def commit(self, batch: int, paths: dict[str, str], parts: dict[str, Parts] | None = None) -> None:
+        """Record that every table of ``batch`` is written; ``parts`` is the new index of all tables kept in parts."""
+        if parts is not None:
+            rows = [(table, part, folder) for table, of in sorted(parts.items())
+                    for part, folders in sorted(of.items()) for folder in folders]
+            paths = paths | {"parts": self.write(self.spark.createDataFrame(rows, PARTS_SCHEMA).coalesce(1), "parts", batch)}
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(int(batch), t, p, now) for t, p in sorted(paths.items())]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/commits/b{batch}-{uuid.uuid4().hex[:12]}"))
 
-    def write_days(self, df: DataFrame, table: str, batch: int, kept: DataFrame | None,
-                   day: str = "date_value", cluster_by: str | None = None) -> str:
-        """Write some days of a table and return the path of its new day index.
-
-        ``kept`` is the index (day, path) of the state before; days that ``df``
-        holds now come from the new folder, all others stay in their files. The
-        index has one row per day, so it is small at any volume.
-        """
-        path = self.write(df, table, batch, partition_by=day, cluster_by=cluster_by)
-        days = self.spark.read.schema(df.schema).parquet(path).select(day).distinct().withColumn("path", F.lit(path))
-        if kept is not None:
-            days = days.unionByName(kept.join(days.select(day), day, "left_anti"))
-        return self.write(days.coalesce(1), f"{table}_days", batch)
+    def write_parts(self, df: DataFrame, table: str, batch: int, by: list[str]) -> Parts:
+        """Write rows to a fresh folder for each value of the ``by`` columns."""
+        load = f"load=b{batch}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/tables/{table}/{load}"
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        names = sorted({file.rsplit("/", 1)[0].split(f"/{load}/")[1] for file in files})
+        self.made |= {f"{self.root}/tables/{table}/{load}/{name}" for name in names}
+        return {name: [f"{load}/{name}"] for name in names}
 
     # reading ---------------------------------------------------------------
-    def read_days(self, index: DataFrame, only: DataFrame | None = None, day: str = "date_value") -> DataFrame | None:
-        """The table behind a day index, or just the days in ``only``.
-
-        One scan per load that still owns days; the join with the day index
-        prunes each scan to its folders. None for an index without days.
-        """
-        wanted = index if only is None else index.join(only.select(day).distinct(), day, "left_semi")
-        parts = [self.spark.read.parquet(r["path"]).join(
-                     F.broadcast(wanted.filter(F.col("path") == r["path"]).select(day)), day, "left_semi")
-                 for r in wanted.select("path").distinct().orderBy("path").collect()]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+    def parts(self, batch: int | None = None) -> dict[str, Parts]:
+        """The committed index of all tables kept in parts (without entries before the first load)."""
+        path, parts = self.manifest(batch).get("parts"), {table: {} for table in STORED}
+        for row in self.spark.read.schema(PARTS_SCHEMA).parquet(path).collect() if path else []:
+            parts[row["table"]].setdefault(row["part"], []).append(row["folder"])
+        return parts
+
+    def folders(self, table: str, parts: Parts) -> list[str]:
+        return [f"{self.root}/tables/{table}/{folder}" for folders in parts.values() for folder in folders]
+
+    def read_parts(self, table: str, parts: Parts, only: Iterable[str] | None = None, details: bool = False) -> DataFrame:
+        """Parts of a table in one scan; ``details`` adds ``_metadata`` with each row's file."""
+        schema, wanted = STORED[table], parts if only is None else {p: parts[p] for p in only if p in parts}
+        if not wanted:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("_metadata", F.struct(F.lit("").alias("file_path"), F.lit(0).alias("file_size"))) if details else empty
+        rows = (self.spark.read.schema(schema).option("basePath", f"{self.root}/tables/{table}")
+                .parquet(*self.folders(table, wanted)))
+        return rows.select(*schema.names, *(["_metadata"] if details else []))
 
     def commits(self) -> DataFrame:
         try:
@@ -113,32 +134,33 @@ class TableStore:
         """A committed table; ``columns`` restores the column order that
         partitioned folders lose (partition columns come last)."""
         paths = self.manifest(batch)
-        if f"{table}_days" in paths:
-            df = self.read_days(self.spark.read.parquet(paths[f"{table}_days"]))
-        elif table in paths:
+        if table in paths:
             df = self.spark.read.parquet(paths[table])
+        elif table in STORED and "parts" in paths:
+            df = self.read_parts(table, self.parts(batch)[table])
         else:
             return None
         return df.select(*columns) if columns else df
 
 
+def by_day(df: DataFrame, day: str, cluster_by: str | None = None) -> DataFrame:
+    """Deal rows out for a write partitioned by day, sorted within each file.
+
+    Range partitioning on (day, cluster column) sends each day's rows to tasks in
+    order, so a busy day is split across several tasks and files instead of
+    landing on one. The number of writers is the cluster's shuffle setting, at
+    least one per core: a fixed number, since adaptive execution would fold
+    many small day folders into one task.
+    """
+    keys, spark = [day, *([cluster_by] if cluster_by else [])], df.sparkSession
+    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(writers, *keys).sortWithinPartitions(*keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 cluster_by: str | None = None) -> None:
-    """Write Parquet, optionally partitioned and clustered.
-
-    Range partitioning on (partition column, cluster column) sends each
-    date's rows to tasks in product order, so a busy day is split across
-    several tasks and files instead of landing on one, and every file is
-    sorted by the cluster column. The number of writers is the cluster's shuffle
-    setting, at least one per core: a fixed number, since adaptive execution
-    would fold many small day folders into one task.
-    """
-    writer_df = df
+    """Write Parquet, optionally partitioned by a day column and clustered."""
     if partition_by:
-        keys = [partition_by] + ([cluster_by] if cluster_by else [])
-        spark = df.sparkSession
-        writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        writer_df = df.repartitionByRange(writers, *keys).sortWithinPartitions(*keys)
-        writer_df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        by_day(df, partition_by, cluster_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
-        writer_df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)

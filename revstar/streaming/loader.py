@@ -67,5 +67,5 @@ def apply_complete_batches(spark: SparkSession, review_landing: str, product_lan
         complete = complete or batch < newest_in_both
         if not complete:
             break
-        P.load_batch(store, exports, batch, loaded_at, null_safe, publish=True)
+        P.load_batch(store, exports, batch, loaded_at, null_safe)
     return store
