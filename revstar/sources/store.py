@@ -25,7 +25,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -35,6 +35,8 @@ from ..schemas import STORED
 Parts = dict[str, list[str]]
 
 PARTS_SCHEMA = "table string, part string, folder string"
+#: Name in a commit that hides all states before it.
+ERASED = "earlier states erased"
 COMMIT_SCHEMA = "batch_id bigint, table string, path string, committed_at timestamp"
 
 
@@ -76,6 +78,16 @@ class TableStore:
         self.made |= {f"{self.root}/tables/{table}/{load}/{name}" for name in names}
         return {name: [f"{load}/{name}"] for name in names}
 
+    def remove_made(self, folders: Iterable[str]) -> list[str]:
+        """Delete those of the part folders that this object wrote itself; return the others."""
+        files, jvm = self.spark.sparkContext._jsc.hadoopConfiguration(), self.spark._jvm
+        for folder in self.made.intersection(folders):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(files).delete(path, True)
+        others = sorted(set(folders) - self.made)
+        self.made -= set(folders)
+        return others
+
     # reading ---------------------------------------------------------------
     def parts(self, batch: int | None = None) -> dict[str, Parts]:
         """The committed index of all tables kept in parts (without entries before the first load)."""
@@ -84,6 +96,12 @@ class TableStore:
             parts[row["table"]].setdefault(row["part"], []).append(row["folder"])
         return parts
 
+    def all_folders(self, table: str) -> list[str]:
+        """Part folders of a table in any committed state."""
+        indexes = [r["path"] for r in self.commits().filter(F.col("table") == "parts").select("path").distinct().collect()]
+        rows = self.spark.read.schema(PARTS_SCHEMA).parquet(*indexes).filter(F.col("table") == table)
+        return [f"{self.root}/tables/{table}/{r['folder']}" for r in rows.select("folder").distinct().collect()]
+
     def folders(self, table: str, parts: Parts) -> list[str]:
         return [f"{self.root}/tables/{table}/{folder}" for folders in parts.values() for folder in folders]
 
@@ -98,8 +116,11 @@ class TableStore:
         return rows.select(*schema.names, *(["_metadata"] if details else []))
 
     def commits(self) -> DataFrame:
+        """The log of commits, from the last one that erased earlier states on."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
+            start = F.max(F.when(F.col("table") == ERASED, F.col("committed_at"))).over(Window.partitionBy(F.lit(0)))
+            return log.withColumn("_start", start).filter("_start IS NULL OR committed_at >= _start").drop("_start")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":   # an unreadable store isn't an empty one
                 raise
