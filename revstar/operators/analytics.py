@@ -236,3 +236,44 @@ def batch_summary(wh) -> DataFrame:
     sched = wh.exports.batches.select("batch_id", "loaded_at")
     return sched.join(wide, "batch_id", "left").select(
         "batch_id", "loaded_at", *[F.coalesce(c(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+def co_reviewed(current_reviews: DataFrame, k: int = 10, chunk: int = 1000) -> DataFrame:
+    """Per product, the ``k`` others with the most reviewers in common; ties go by product id.
+
+    A reviewer's products are dealt into chunks of about ``chunk``, and each chunk meets
+    all of the reviewer's products in a group of its own, so the busiest reviewers are
+    spread over tasks. Each pair is counted once, in one order, with partial sums before
+    the shuffle.
+    """
+    c = F.col
+    products = F.count(F.lit(1)).over(Window.partitionBy("reviewerID"))
+    dealt = (current_reviews.select("reviewerID", "asin").distinct().withColumn("_n", products).filter("_n > 1")
+             .select("reviewerID", "asin", F.ceil(c("_n") / chunk).cast("int").alias("chunks")))
+    one = dealt.select("reviewerID", "asin", F.pmod(F.xxhash64("asin"), c("chunks")).cast("int").alias("chunk"))
+    others = dealt.select("reviewerID", c("asin").alias("other_asin"), F.explode(F.sequence(F.lit(0), c("chunks") - 1)).alias("chunk"))
+    shared = (one.join(others, ["reviewerID", "chunk"]).filter(c("asin") < c("other_asin"))
+              .groupBy("asin", "other_asin").agg(F.count(F.lit(1)).alias("shared_reviewers")))
+    both = shared.unionByName(shared.select(c("other_asin").alias("asin"), c("asin").alias("other_asin"), "shared_reviewers"))
+    order = Window.partitionBy("asin").orderBy(F.desc("shared_reviewers"), "other_asin")
+    return (both.withColumn("rank", F.row_number().over(order)).filter(c("rank") <= k)
+            .select("asin", "other_asin", "shared_reviewers", c("rank").cast("bigint").alias("rank")))
+
+
+def version_ratings(current_reviews: DataFrame, dim: DataFrame) -> DataFrame:
+    """Reviews and mean rating of each product version, by the version valid at the start of the review day.
+
+    Reviews from before a product's first version count for that one. They are added up by
+    product and day first, so a product with very many reviews joins as a row a day.
+    """
+    c = F.col
+    days = (current_reviews.groupBy("asin", "reviewDate")
+            .agg(F.sum("overall").alias("_stars"), F.count(F.lit(1)).alias("_reviews")))
+    first = F.min("start_date").over(Window.partitionBy("asin"))
+    versions = dim.select("asin", "start_date", "end_date", "price", (c("start_date") == first).alias("_first"))
+    at = c("reviewDate").cast("timestamp")
+    valid = (c("asin") == c("_asin")) & (at < c("end_date")) & (c("_first") | (at >= c("start_date")))
+    return (versions.join(days.withColumnRenamed("asin", "_asin"), valid, "left")
+            .groupBy("asin", "start_date").agg(
+                F.first("price").alias("price"), F.coalesce(F.sum("_reviews"), F.lit(0)).alias("reviews"),
+                X.mean_to_hundredths(F.sum("_stars"), F.sum("_reviews")).alias("mean_rating")))

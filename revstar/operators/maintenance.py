@@ -161,6 +161,20 @@ def replay_scd2(events: DataFrame, null_safe: bool = False) -> DataFrame:
     return folded.select("asin", F.inline("_v")).select(*DIM_COLUMNS)
 
 
+def relabel_versions(dim: DataFrame, categories: DataFrame, at: Column) -> DataFrame:
+    """Give products another category from ``at`` on, as successors of their current versions.
+
+    ``categories`` has asin and predicted_category, once for each product.
+    """
+    new = F.col("predicted_category")
+    here = F.col("is_current") & new.isNotNull()
+    row = F.struct(*[F.col(c) for c in DIM_COLUMNS if c != "asin"])
+    closed = row.withField("end_date", at).withField("is_current", F.lit(False))
+    versions = F.when(here, F.array(closed, row.withField("category", new).withField("start_date", at))).otherwise(F.array(row))
+    joined = dim.join(categories.select("asin", "predicted_category"), "asin", "left")
+    return joined.select("asin", F.inline(versions)).select(*DIM_COLUMNS)
+
+
 def latest_version(dim: DataFrame, key: str = "asin", ts: str = "start_date") -> DataFrame:
     """Each key's version with the greatest start time (ties all kept)."""
     top = dim.groupBy(key).agg(F.max(ts).alias(ts))

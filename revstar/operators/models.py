@@ -74,3 +74,25 @@ def predict_categories(model, rows: DataFrame) -> DataFrame:
     return to_label.transform(scored).select(
         "asin", "title", "brand", "predicted_category",
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
+
+
+def confident_categories(known: DataFrame, unknown: DataFrame, precision: float = 0.93, holdout: int = 5) -> DataFrame:
+    """Category suggestions that are right as often as ``precision`` asks, going by products held out.
+
+    A fifth of the known products is held out, dealt by a hash of the asin. The lowest
+    confidence from which on the suggestions for them reach the precision becomes the least
+    one for ``unknown``; if none does, nothing is suggested. Confidences are counted in
+    a hundred steps, so the driver sees at most a hundred rows.
+    """
+    held = F.pmod(F.xxhash64("asin"), F.lit(holdout)) == 0
+    model = category_model(known.filter(~held))
+    scored = predict_categories(model, known.filter(held)).join(known.select("asin", "category"), "asin")
+    steps = (scored.groupBy(F.floor(F.col("confidence") * 100).alias("step"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("category") == F.col("predicted_category"), 1)).alias("hits"))
+             .orderBy(F.desc("step")).collect())
+    least, n, hits = 101, 0, 0
+    for row in steps:
+        n, hits = n + row["n"], hits + row["hits"]
+        if hits >= precision * n:
+            least = row["step"]
+    return predict_categories(model, unknown).filter(F.floor(F.col("confidence") * 100) >= least)

@@ -149,13 +149,16 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 def quality_report(wh) -> DataFrame:
     """Every check after a load, one line each: failing count and verdict."""
     return quality_report_from(wh.exports, wh.staged_reviews, wh.staged_products,
-                               wh.review_quarantine, wh.fact, wh.product_dim)
+                               wh.review_quarantine, wh.fact.select("asin", F.lit(1).alias("fact_rows")), wh.product_dim)
 
 
 def quality_report_from(exports, staged_reviews: DataFrame, staged_products: DataFrame,
                         review_quarantine: DataFrame, fact: DataFrame,
                         product_dim: DataFrame) -> DataFrame:
-    """The ten checks over explicit tables, as ``quality_report``."""
+    """The ten checks over explicit tables, as ``quality_report``.
+
+    ``fact`` has asin and fact_rows: the fact table itself, or sums of it.
+    """
     c = F.col
     checks = {"review_row_count": c("raw_reviews_rows") - c("staged_reviews_rows"),
               "metadata_row_count": c("raw_products_rows") - c("staged_products_rows"),
@@ -165,7 +168,7 @@ def quality_report_from(exports, staged_reviews: DataFrame, staged_products: Dat
               "rating_out_of_range": c("staged_reviews_outside")}
     counts = _figures(exports, staged_reviews, staged_products).select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("check_name"), value.alias("failing_count")) for name, value in checks.items()])))
-    orphans = (fact.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    orphans = (fact.groupBy("asin").agg(F.sum("fact_rows").alias("n"))
                .join(product_dim.select("asin").distinct(), "asin", "left_anti")
                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failing_count"))
                .select(F.lit("orphan_fact_products").alias("check_name"), "failing_count"))

@@ -68,7 +68,7 @@ def write_quality(store: TableStore, exports: RawExports, staged: dict[str, Part
     """The checks over the lines just staged, the fact and the dimension."""
     read = lambda table, parts: store.read_parts(table, parts[table])
     report = Q.quality_report_from(exports, *[read(t, staged) for t in ("staged_reviews", "staged_products", "review_quarantine")],
-                                   *[read(t, state) for t in ("fact", "product_dim")])
+                                   *[read(t, state) for t in ("product_months", "product_dim")])
     return store.write(report, "quality_report", batch)
 
 

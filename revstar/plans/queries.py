@@ -20,16 +20,18 @@ from ..operators import sketches as K
 from ..operators import staging as S
 from ..operators import star
 from ..operators.contract import enforce_not_null
-from ..schemas import NOT_NULL, PRODUCT_DIM, TRACKED_PRODUCT_COLUMNS
+from ..schemas import NOT_NULL, PRODUCT_DIM, REVIEW_FACT, TRACKED_PRODUCT_COLUMNS
 from ..session import apply_settings, scratch_path, shared_root, stored
 from ..sources import csv as C
 from ..sources.store import TableStore, write_table
-from ..sources.tables import RawExports, read_exports
+from ..sources.tables import RawExports, read_exports, read_products
+from . import corrections as CR
 from . import pipeline as P
 from . import upkeep as U
 from .warehouse import Warehouse
 
 DIM_COLUMNS = [f.name for f in PRODUCT_DIM.fields]
+UNMAPPED = "Not Mapped"
 # Temporary views under which the two monthly reports are published.
 CATEGORY_VIEW, BRAND_VIEW = "monthly_category_rating", "monthly_brand_rating"
 
@@ -45,7 +47,7 @@ def _written(df: DataFrame, name: str, contract: str | None = None) -> DataFrame
 
 
 def _published(df: DataFrame, view: str) -> DataFrame:
-    """Publish a report as a temporary view over its written rows."""
+    """Publish a report as a temporary view, which computes it when read."""
     df.createOrReplaceTempView(view)
     return df
 
@@ -54,8 +56,10 @@ def _published(df: DataFrame, view: str) -> DataFrame:
 
 
 def stage_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed review rows: repeated lines once, votes parsed, ratings rounded."""
-    return _written(_wh(spark, folder).staged_reviews, "staged_reviews", "stage_reviews")
+    """Typed review rows: repeated lines once, votes parsed, ratings rounded. Failing lines are written apart."""
+    wh = _wh(spark, folder)
+    _written(wh.review_quarantine, "review_quarantine")
+    return _written(wh.staged_reviews, "staged_reviews", "stage_reviews")
 
 
 def review_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +78,8 @@ def clean_product_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_product_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed product records with 'Not Mapped' defaults and a numeric price."""
+    """Typed product records with 'Not Mapped' defaults and a numeric price. Records without a product id are written apart."""
+    _written(_wh(spark, folder).cleaned_products.filter("asin IS NULL"), "product_quarantine")
     return _written(_wh(spark, folder).staged_products, "staged_products", "stage_product_metadata")
 
 
@@ -190,8 +195,9 @@ def brand_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_fact_build(spark: SparkSession, folder: str, batch: int = 1) -> DataFrame:
-    """Fact rows one batch builds."""
+    """Fact rows one batch builds. Staged reviews that it rejects are written apart, with the reason."""
     wh = _wh(spark, folder)
+    _written(star.rejected_fact_rows(wh.staged_reviews.filter(F.col("batch_id") == batch)), "rejected_fact_rows")
     return _written(star.review_fact_build(wh.staged_reviews, wh.exports.batches, batch), "fact_rows", "review_fact")
 
 
@@ -200,8 +206,8 @@ def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _written(star.rejected_fact_rows(_wh(spark, folder).staged_reviews), "rejected_fact_rows")
 
 
-def fact_merge_touched_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge all batches into a fact table kept by day; what each did to the days it touched."""
+def _fact_by_loads(spark: SparkSession, folder: str, root: str | None) -> TableStore:
+    """A stored fact table, kept by day, into which the batches were merged one by one."""
     wh = _wh(spark, folder)
     store = TableStore(spark, root or scratch_path(spark, "fact-days"))
     rows = stored(wh.fact_by_batch, "fact-by-batch")
@@ -210,7 +216,17 @@ def fact_merge_touched_days(spark: SparkSession, folder: str, root: str | None =
         of_batch = rows.filter(F.col("batch_id") == batch).select(*star.FACT_COLUMNS)
         parts["fact"], changes, _ = U.merge_fact_days(store, of_batch, batch, parts["fact"])
         store.commit(batch, {"fact_changes": changes}, parts)
-    return spark.read.parquet(*store.latest_paths("fact_changes"))
+    return store
+
+
+def fact_merge_touched_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge all batches into a fact table kept by day; what each did to the days it touched."""
+    return spark.read.parquet(*_fact_by_loads(spark, folder, root).latest_paths("fact_changes"))
+
+
+def fact_partition_compaction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Pack the small files that loads left in the days of the fact table; files before and after."""
+    return CR.compact_fact(_fact_by_loads(spark, folder, root))
 
 
 def reviewer_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +235,10 @@ def reviewer_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The review fact table after upserting every batch in order."""
-    return _written(_wh(spark, folder).fact, "fact", "review_fact")
+    """The review fact table after upserting every batch in order, written by day."""
+    path = scratch_path(spark, "fact")
+    write_table(enforce_not_null(_wh(spark, folder).fact, NOT_NULL["review_fact"], "fact"), path, "date_value", "asin")
+    return spark.read.schema(REVIEW_FACT).parquet(path).select(*star.FACT_COLUMNS)
 
 
 def review_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,6 +362,17 @@ def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return A.complaint_words(wh.current_reviews, wh.current_products)
 
 
+def co_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten others that most of its reviewers reviewed too."""
+    return A.co_reviewed(_wh(spark, folder).current_reviews)
+
+
+def rating_by_product_version(spark: SparkSession, folder: str) -> DataFrame:
+    """How reviewers rated each product under each of its versions."""
+    wh = _wh(spark, folder)
+    return A.version_ratings(wh.current_reviews, wh.product_dim)
+
+
 # ------------------------------------------------------------------ checks
 
 
@@ -438,6 +467,58 @@ def rerun_batch_idempotent(spark: SparkSession, folder: str, batch: int = 4,
     return P.rerun_last_batch(spark, exports, root).read("product_dim")
 
 
+def monthly_report_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load all batches one by one, reports included; the report months that each batch touched."""
+    store = P.run_loads(spark, read_exports(spark, folder), root or scratch_path(spark, "reports"))
+    return spark.read.parquet(*store.latest_paths("report_changes"))
+
+
+def product_dimension_partial_write(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply each product snapshot to the stored dimension; versions opened and closed, and groups written."""
+    wh = _wh(spark, folder)
+    store, first = TableStore(spark, root or scratch_path(spark, "products")), wh.first_batch
+    staged = stored(wh.staged_products.select(*S.DIMENSION_SOURCE_COLUMNS), "staged-products")
+    initial, later = M.initial_load_rows(staged), S.standardize_products(staged, wh.exports.batches)
+    state = store.parts()
+    for batch, loaded_at in P.schedule_rows(wh.exports.batches):
+        source = (initial if batch == first else later).filter(F.col("batch_id") == batch)
+        state["product_dim"], changes = U.merge_products(store, source, loaded_at, batch, state["product_dim"])
+        report = changes.agg(F.count(F.lit(1)).alias("versions_opened"), F.count("old").alias("versions_closed"),
+                             F.countDistinct("product_group").alias("groups_written"))
+        report = report.select(F.lit(batch).cast("bigint").alias("batch_id"), "*",
+                               F.lit(U.PRODUCT_GROUPS).cast("bigint").alias("groups_total"))
+        store.commit(batch, {"group_changes": store.write(report, "group_changes", batch)}, state)
+    return spark.read.parquet(*store.latest_paths("group_changes"))
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch: int = 4, root: str | None = None) -> DataFrame:
+    """Take a faulty batch out of tables that hold it and later ones; the fact table afterwards."""
+    exports = read_exports(spark, folder)
+    store = P.full_refresh(spark, exports, root or scratch_path(spark, "withdrawal"))
+    CR.withdraw_batch(store, exports.batches, batch)
+    return store.read("fact", columns=star.FACT_COLUMNS)
+
+
+def late_batch_load(spark: SparkSession, folder: str, batch: int = 4, root: str | None = None) -> DataFrame:
+    """Load a batch into tables that hold all others; the product dimension afterwards."""
+    exports, others = read_exports(spark, folder), F.col("batch_id") != batch
+    store = P.full_refresh(spark, RawExports(exports.reviews.filter(others), exports.products.filter(others),
+                                             exports.batches.filter(others)), root or scratch_path(spark, "late"))
+    CR.load_late_batch(store, exports, batch)
+    return store.read("product_dim", columns=DIM_COLUMNS)
+
+
+def reviewer_erasure(spark: SparkSession, folder: str, inactive_since: str = "2013-01-01",
+                     root: str | None = None) -> DataFrame:
+    """Erase reviewers without a review since a day from all stored tables; the fact table afterwards."""
+    exports = read_exports(spark, folder)
+    store = P.full_refresh(spark, exports, root or scratch_path(spark, "erasure"))
+    recent = F.max(F.coalesce(F.col("reviewDate") >= F.lit(inactive_since).cast("date"), F.lit(False)))
+    inactive = store.read("staged_reviews").groupBy("reviewerID").agg(recent.alias("_recent")).filter("NOT _recent")
+    CR.erase_reviewers(store, inactive, exports.reviews)
+    return store.read("fact", columns=star.FACT_COLUMNS)
+
+
 def partitioned_review_fact_write(spark: SparkSession, folder: str,
                                   path: str | None = None) -> DataFrame:
     """Write the fact partitioned by day and clustered by product; rows per partition."""
@@ -531,3 +612,17 @@ def category_from_title_model(spark: SparkSession, folder: str) -> DataFrame:
     known = products.filter(F.col("category") != "Not Mapped")
     model = ML.category_model(known)
     return ML.predict_categories(model, products.filter(F.col("category") == "Not Mapped"))
+
+
+def product_category_backfill(spark: SparkSession, folder: str, through: int = 6) -> DataFrame:
+    """Give sellers' products without a category a confident suggestion, as new versions from the next day on."""
+    exports = read_exports(spark, folder)
+    wh = Warehouse(RawExports(exports.reviews, read_products(spark, folder, "seller_export"), exports.batches), through=through)
+    dim = stored(wh.product_dim, "seller-dim")
+    latest = (wh.staged_products.groupBy("asin")
+              .agg(F.max_by("description", F.struct("batch_id", S.metadata_number(F.col("metadataid")))).alias("description")))
+    products = stored(dim.filter("is_current").join(latest, "asin", "left"), "seller-products")
+    suggested = ML.confident_categories(products.filter(F.col("category") != UNMAPPED), products.filter(F.col("category") == UNMAPPED))
+    loaded_at = F.lit(dict(P.schedule_rows(exports.batches))[through]).cast("timestamp")
+    return _written(M.relabel_versions(dim, suggested, loaded_at + F.expr("INTERVAL 1 DAY")),
+                    "product_dim", "product_dim")

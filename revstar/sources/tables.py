@@ -30,13 +30,18 @@ def read_exports(spark: SparkSession, folder: str) -> RawExports:
     each job reads and fails early if an export lost a column.
     """
     apply_settings(spark)
-
-    def pick(name, schema):
-        df = read_table(spark, folder, name)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-
     return RawExports(
-        reviews=pick("review_export", schemas.REVIEW_EXPORT),
-        products=pick("product_export", schemas.PRODUCT_EXPORT),
-        batches=pick("load_batches", schemas.LOAD_BATCHES),
+        reviews=_pick(spark, folder, "review_export", schemas.REVIEW_EXPORT),
+        products=_pick(spark, folder, "product_export", schemas.PRODUCT_EXPORT),
+        batches=_pick(spark, folder, "load_batches", schemas.LOAD_BATCHES),
     )
+
+
+def read_products(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Another table of product records, such as the outside sellers'."""
+    return _pick(spark, folder, name, schemas.PRODUCT_EXPORT)
+
+
+def _pick(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    df = read_table(spark, folder, name)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

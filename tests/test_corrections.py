@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import brute
 import pytest
 from conftest import folder
 from helpers import rows_of
@@ -64,6 +65,29 @@ def test_reports_follow_every_load(spark, exports, store):
     assert written < {p.removeprefix("year_month=") for p in after}
 
 
+def test_touched_months_are_those_of_the_model(spark, store):
+    data = brute.load(folder("sf0.001"))
+    for table in ("review_export", "product_export"):
+        data[table] = [r for r in data[table] if r["batch_id"] != LATE]
+    got = {(r.report, r.batch_id, r.year_month): (r.report_rows, r.total_reviews)
+           for r in spark.read.parquet(*store.latest_paths("report_changes")).collect()}
+    want, facts, labels = {}, {}, {}
+    for batch in (1, 2, 3, 5, 6, 7):
+        now = {f["reviewer_rating_pk"]: (f["average_rating"], f["review_count"], f["asin"], f["date_value"].strftime("%Y-%m"))
+               for f in brute.fact_upsert(data, through=batch)}
+        current = {v["asin"]: v for v in brute.scd2(data, through=batch) if v["is_current"]}
+        for label in ("category", "brand"):
+            new = {asin: v[label] for asin, v in current.items()}
+            old = labels.get(label, {})
+            months = {f[3] for pk, f in now.items() if facts.get(pk) != f or new.get(f[2]) != old.get(f[2])}
+            for month in months:
+                rows = [f for f in now.values() if f[3] == month]
+                want[label, batch, month] = len({new.get(f[2]) for f in rows}), sum(f[1] for f in rows)
+            labels[label] = new
+        facts = now
+    assert got == want
+
+
 def test_closed_versions_are_written_once(store):
     closed = {batch: {f for part, fs in store.parts(batch)["product_dim"].items() if part.startswith("closed=1") for f in fs}
               for batch in (5, 6, 7)}
