@@ -6,6 +6,10 @@ lie within e diagonals of each other (the q-gram lemma, m being the item's
 length). Shared q-grams are counted in overlapping diagonal bands; a banded
 alignment then decides about the few regions that reach the bound.
 
+Items may share whole sentences. q-grams that many passages hold are left out of the
+index as far as a passage's bound allows, and its bound falls by as many, so nothing
+is lost and a shared sentence alone makes no candidates.
+
 Long items are searched as overlapping passages, each with an edit budget of its
 own, so a document that quotes only a part of an item is found too.
 """
@@ -28,6 +32,10 @@ LEAST_LENGTH = 30
 #: Bytes of a passage at most, about 50 words.
 PASSAGE_LENGTH = 250
 _SLOTS = 22
+#: A q-gram at more places than this in the benchmark is common; a passage's bound never falls below LEAST_SHARED for them.
+COMMON, LEAST_SHARED = 50, 8
+#: Places of shared q-grams that are held at a time, about.
+HELD_PLACES = 4_000_000
 
 
 def _squeezed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -104,11 +112,18 @@ def index_passages(items: list, texts: list[str | None], error_rate: float = 0.0
             kept_items.append(items[first + i])
         first += len(bounds) - 1
     grams, owner, at = map(np.concatenate, (grams, owner, at))
-    order = np.argsort(grams, kind="stable")
-    distinct, start = np.unique(grams[order], return_index=True)
     sizes = np.array([len(x) for x in kept], int)
     edits = np.where(sizes < LEAST_LENGTH, 0, np.minimum((sizes * error_rate).astype(int), (sizes - 2 * Q) // Q))
-    return PassageIndex(kept_items, owners, kept, edits, sizes - Q + 1 - Q * edits, distinct,
+    least = sizes - Q + 1 - Q * edits
+    _, which, count = np.unique(grams, return_inverse=True, return_counts=True)
+    order = np.lexsort((-count[which], owner))        # each passage's most common ones first
+    nth = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    left_out = order[(count[which[order]] > COMMON) & (nth < (least - LEAST_SHARED)[owner[order]])]
+    least = least - np.bincount(owner[left_out], minlength=len(kept))
+    grams, owner, at = (np.delete(x, left_out) for x in (grams, owner, at))
+    order = np.argsort(grams, kind="stable")
+    distinct, start = np.unique(grams[order], return_index=True)
+    return PassageIndex(kept_items, owners, kept, edits, least, distinct,
                         np.append(start, len(order)), owner[order], at[order])
 
 
@@ -123,6 +138,15 @@ def _regions(index: PassageIndex, data: np.ndarray, bounds: np.ndarray) -> tuple
     inside = hits + Q <= bounds[text + 1]
     hits, number, text = hits[inside], number[inside], text[inside]
     many = index.first[number + 1] - index.first[number]
+    # In turns, so that memory stays bounded; all hits of a text come in one.
+    turn = (np.cumsum(many) // HELD_PLACES)[np.searchsorted(text, text, "right") - 1]
+    found = [_bands(index, bounds, *[x[turn == t] for x in (hits, number, text, many)]) for t in np.unique(turn)]
+    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (np.zeros(0, int),) * 3
+
+
+def _bands(index: PassageIndex, bounds: np.ndarray, hits: np.ndarray, number: np.ndarray, text: np.ndarray,
+           many: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bands of ``_regions`` for some texts' shared q-grams."""
     place = np.repeat(index.first[number] - np.cumsum(many) + many, many) + np.arange(many.sum())
     item = index.place_item[place]
     text = np.repeat(text, many)

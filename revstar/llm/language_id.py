@@ -198,11 +198,13 @@ def language_sample(docs: DataFrame, rows: int = 400) -> pd.DataFrame:
     agree and a rare language keeps all it has. NULL texts and languages are
     passed over.
     """
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    known = docs.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
     shares = known.groupBy("lang").agg((rows / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    return (known.join(shares, "lang").filter(draw < F.col("share")).orderBy("doc_id")
-            .select("text", "lang").toPandas())
+    # Drawn from ids alone; one row for each language, then about ``rows`` ids for each, are sent to all tasks.
+    drawn = known.join(F.broadcast(shares), "lang").filter(draw < F.col("share")).select("doc_id")
+    return (docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+            .join(F.broadcast(drawn), "doc_id", "left_semi").orderBy("doc_id").select("text", "lang").toPandas())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

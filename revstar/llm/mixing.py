@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 #: No source is used more often than this.
 MOST_PASSES = 3
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -61,7 +63,8 @@ def mix_sources(docs: DataFrame, seed: int = 1, weights: tuple[int, ...] = (1, 2
     partitioning. Other columns are ignored.
     """
     key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), key.alias("key"))
+    # Written once: counting the words again would read every text again.
+    sized = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), key.alias("key")), "document-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
     targets = source_targets(sizes.select("source", "source_size"), weights)
     ranges = F.ceil(F.sqrt("rows"))

@@ -91,9 +91,12 @@ def train_secret_forest(findings: DataFrame, words: str, trees: int = 30, depth:
 def scan_secrets(docs: DataFrame, findings: DataFrame, path: Column, threshold: float = 0.5) -> DataFrame:
     """One row per candidate: doc_id, nth, candidate, score, is_secret.
 
-    ``findings`` are labelled ones to learn from. A document without candidates
+    ``findings`` are labelled ones to learn from. Without any, nothing is known to be a
+    false alarm, so every candidate is a secret with score 1. A document without candidates
     has no row.
     """
+    if findings.isEmpty():
+        return find_candidates(docs, path).select("doc_id", "nth", "candidate", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
     words = dictionary(docs)
     model = train_secret_forest(findings, words)
     scored = model.transform(features(find_candidates(docs, path), words))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 from rows import ODD, documents, prose
 
@@ -54,3 +55,14 @@ def test_parts_of_long_items_and_short_items(spark):
              "So is it  on top? Yes", "this it on top?"]
     got = {(r.doc_id, r.item_id) for r in benchmark_matches(documents(spark, texts), bench).collect()}
     assert got == {(0, 1), (2, 2), (3, 3)}
+
+
+def test_items_that_share_a_sentence():
+    """The sentence alone makes no candidates; edited items are still found."""
+    start = prose(9, 14)
+    items = [f"{start} {prose(1000 + i, 25)}" for i in range(3000)]
+    index = index_passages(list(range(3000)), items)
+    assert np.diff(index.first).max() <= 50 and index.least.min() >= 8
+    damaged = [items[i].replace("lo", "l", 2) for i in range(5)]
+    texts = [f"{prose(i, 9)} {start} {prose(i, 20)}" for i in range(50)] + damaged + items[5:9]
+    assert {(t, i) for t, i, _ in find_passages(pa.array(texts), index)} == {(50 + i, i) for i in range(9)}

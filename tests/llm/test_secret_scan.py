@@ -33,6 +33,9 @@ def test_candidates_of_odd_rows(spark):
     got = find_candidates(docs, F.lit(None).cast("string")).collect()
     assert [(r.doc_id, r.nth, r.candidate, r.before, r.after) for r in got] == [(0, 1, "abcdefghij0123456789", "", "")]
     assert scan_secrets(docs.limit(0), _findings(spark), F.lit("")).count() == 0
+    assert scan_secrets(docs.limit(0), _findings(spark).limit(0), F.lit("")).count() == 0
+    assert [tuple(r) for r in scan_secrets(docs, _findings(spark).limit(0), F.lit("")).collect()] == [
+        (0, 1, "abcdefghij0123456789", 1.0, True)]
 
 
 def test_assigned_values_and_url_parts_are_candidates(spark):
