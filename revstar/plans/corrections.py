@@ -1,5 +1,5 @@
 """Changes to stored tables after the fact: a batch withdrawn or come late, reviewers
-erased, small files packed.
+erased, reviews of unknown products repaired, small files packed.
 
 Staged rows are kept by export batch, so a batch is taken out or put in there, and only the
 fact keys and products that it names are computed again from the staged rows of all
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import maintenance as M
+from ..operators import quality as Q
+from ..operators import staging as S
 from ..operators import star
 from ..schemas import FACT_GRAIN
 from ..session import stored
@@ -63,14 +65,7 @@ def _compute_again(store: TableStore, batches: DataFrame, state: dict[str, Parts
     """Replay the fact keys of ``reviews`` and the products of ``products`` from all staged rows."""
     last, first = store.last_committed(), schedule_rows(batches)[0][0]
     all_reviews, all_products = (store.read_parts(t, state[t]) for t in ("staged_reviews", "staged_products"))
-
-    rows = stored(star.fact_rows_by_batch(reviews, batches), "fact-rows")
-    keys = rows.select(F.col("date_value").alias("reviewDate"), *[c for c in FACT_GRAIN if c != "reviewDate"])
-    again = star.replay_fact_upsert(star.fact_rows_by_batch(all_reviews.join(keys, FACT_GRAIN, "left_semi"), batches))
-    days = U.day_parts(rows)
-    kept = store.read_parts("fact", state["fact"], days).join(rows, "reviewer_rating_pk", "left_anti")
-    written = U.write_fact_days(store, kept.unionByName(again.select(*star.FACT_COLUMNS)), last)
-    state["fact"] = without(state["fact"], days) | written
+    state["fact"], months = _facts_again(store, batches, state, reviews)
 
     asins = stored(products.select("asin").distinct(), "products")
     groups = [r[0] for r in asins.select(U.product_group(F.col("asin"))).distinct().collect()]
@@ -83,12 +78,62 @@ def _compute_again(store: TableStore, batches: DataFrame, state: dict[str, Parts
 
     label = lambda df, side: df.filter("is_current").select("asin", F.struct("category", "brand").alias(side))
     changes = asins.join(label(old, "old"), "asin", "left").join(label(versions, "new"), "asin", "left")
-    state, touched = U.refresh_reports(store, last, state, {day.removeprefix("date_value=")[:7] for day in days},
-                                       U.relabelled(changes))
+    state, touched = U.refresh_reports(store, last, state, months, U.relabelled(changes))
     store.commit(last, {"date_dim": write_dates(store, star.build_date_dim(all_reviews), last),
                         "report_changes": store.write(touched, "report_changes", last)}, state)
 
 
+def _facts_again(store: TableStore, batches: DataFrame, state: dict[str, Parts], reviews: DataFrame) -> tuple[Parts, set[str]]:
+    """Replay the fact keys that ``reviews`` name from the staged reviews in ``state``.
+
+    Returns the fact table's new index and the months that hold those keys.
+    """
+    last, staged = store.last_committed(), store.read_parts("staged_reviews", state["staged_reviews"])
+    rows = stored(star.fact_rows_by_batch(reviews, batches), "fact-rows")
+    keys = rows.select(F.col("date_value").alias("reviewDate"), *[c for c in FACT_GRAIN if c != "reviewDate"])
+    again = star.replay_fact_upsert(star.fact_rows_by_batch(staged.join(keys, FACT_GRAIN, "left_semi"), batches))
+    days = U.day_parts(rows)
+    kept = store.read_parts("fact", state["fact"], days).join(rows, "reviewer_rating_pk", "left_anti")
+    written = U.write_fact_days(store, kept.unionByName(again.select(*star.FACT_COLUMNS)), last)
+    return without(state["fact"], days) | written, {day.removeprefix("date_value=")[:7] for day in days}
+
+
+def repair_orphans(store: TableStore, sellers: DataFrame, batches: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Give reviews of unknown products their product, and return the fact rows whose product stays unknown.
+
+    The product dimension gains the versions of those products of ``sellers`` (product
+    records as exported) that it lacks; its own versions stay. Reviews whose product id
+    is known only in upper case then take that form, in the staged reviews too, so later
+    corrections build on it. Facts and reports follow. Doing it again changes nothing.
+    """
+    last, state, first = store.last_committed(), store.parts(), schedule_rows(batches)[0][0]
+    known = lambda: store.read_parts("product_dim", state["product_dim"]).select("asin").distinct()
+    offered = S.stage_product_metadata(S.clean_product_metadata(sellers))
+    gained = stored(M.replay_scd2(M.dimension_events(offered, batches, first), null_safe).join(known(), "asin", "left_anti"), "gained")
+    for part, folders in U.write_products(store, gained, last).items():
+        state["product_dim"][part] = state["product_dim"].get(part, []) + folders
+
+    reviews = store.read_parts("staged_reviews", state["staged_reviews"])
+    unknown = reviews.select("asin").distinct().join(known(), "asin", "left_anti")
+    forms = stored(unknown.withColumn("form", F.upper("asin")).join(known().withColumnRenamed("asin", "form"), "form", "left_semi"), "forms")
+    wrong = stored(reviews.join(forms, "asin"), "misspelt")
+    mended = wrong.withColumn("asin", F.col("form")).select(*reviews.columns)
+    hit, months = [f"batch_id={r[0]}" for r in wrong.select("batch_id").distinct().collect()], set()
+    if hit:
+        right = store.read_parts("staged_reviews", state["staged_reviews"], hit).join(forms, "asin", "left_anti")
+        staged = store.write_parts(right.unionByName(mended), "staged_reviews", last, ["batch_id"])
+        rejected = star.rejected_fact_rows(store.read_parts("staged_reviews", staged))
+        state["staged_reviews"] = state["staged_reviews"] | staged
+        state["rejected_fact_rows"] = without(state["rejected_fact_rows"], hit) | store.write_parts(
+            rejected, "rejected_fact_rows", last, ["batch_id"])
+        state["fact"], months = _facts_again(store, batches, state, wrong.select(*reviews.columns).unionByName(mended))
+
+    labels = gained.filter("is_current").select("asin", *[F.lit(True).alias(label) for label in U.REPORTS.values()])
+    state, touched = U.refresh_reports(store, last, state, months, labels)
+    store.commit(last, {"report_changes": store.write(touched, "report_changes", last)}, state)
+    return Q.check_orphans(store.read("fact"), store.read("product_dim"))
+
+
 def erase_reviewers(store: TableStore, reviewers: DataFrame, review_lines: DataFrame) -> list[str]:
     """Remove all rows of the given reviewers (column reviewerID) from every stored table and state.
 

@@ -15,6 +15,7 @@ from ..operators import metrics as R
 from ..operators import graph as G
 from ..operators import models as ML
 from ..operators import quality as Q
+from ..operators import recommend as REC
 from ..operators import similarity as SIM
 from ..operators import sketches as K
 from ..operators import staging as S
@@ -367,6 +368,11 @@ def co_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     return A.co_reviewed(_wh(spark, folder).current_reviews)
 
 
+def recommended_products(spark: SparkSession, folder: str, train_through: int = 5) -> DataFrame:
+    """For each reviewer of the early batches, the ten products that it is likeliest to review next."""
+    return REC.recommend(_wh(spark, folder, through=train_through).current_reviews)
+
+
 def rating_by_product_version(spark: SparkSession, folder: str) -> DataFrame:
     """How reviewers rated each product under each of its versions."""
     wh = _wh(spark, folder)
@@ -519,6 +525,14 @@ def reviewer_erasure(spark: SparkSession, folder: str, inactive_since: str = "20
     return store.read("fact", columns=star.FACT_COLUMNS)
 
 
+def orphan_review_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Find the products of orphan reviews at outside sellers or by mending their ids' case; the category report afterwards."""
+    exports = read_exports(spark, folder)
+    store = P.full_refresh(spark, exports, root or scratch_path(spark, "repair"))
+    _written(CR.repair_orphans(store, read_products(spark, folder, "seller_export"), exports.batches), "unknown_products")
+    return R.order_metrics(store.read("metrics_category"), "category")
+
+
 def partitioned_review_fact_write(spark: SparkSession, folder: str,
                                   path: str | None = None) -> DataFrame:
     """Write the fact partitioned by day and clustered by product; rows per partition."""

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import brute
 import pytest
 from conftest import folder
-from helpers import rows_of
+from helpers import assert_same, rows_of
 from pyspark.sql import functions as F
 
 from revstar.operators import metrics as R
@@ -16,7 +16,7 @@ from revstar.operators import star
 from revstar.plans import corrections as C
 from revstar.plans import pipeline as P
 from revstar.plans.warehouse import Warehouse
-from revstar.sources.tables import RawExports, read_exports
+from revstar.sources.tables import RawExports, read_exports, read_products
 
 LATE = 4
 
@@ -149,3 +149,32 @@ def test_no_file_holds_an_erased_reviewer(spark, exports, store):
     files = _files(store, "fact")
     C.erase_reviewers(store, ids, exports.reviews)
     assert _files(store, "fact") == files
+
+
+def test_orphan_reviews_find_their_product(spark, exports):
+    path = folder("sf0.001")
+    data, sellers = brute.load(path), read_products(spark, path, "seller_export")
+    own = brute.scd2(data)
+    lacked = {v["asin"] for v in own}
+    dim = own + [v for v in brute.scd2(data | {"product_export": [r.asDict() for r in sellers.collect()]}) if v["asin"] not in lacked]
+    known = {v["asin"] for v in dim}
+    form = lambda asin: asin.upper() if asin and asin not in known and asin.upper() in known else asin
+    mended = data | {"review_export": [r | {"asin": form(r["asin"])} for r in data["review_export"]]}
+    assert mended["review_export"] != data["review_export"] and len(dim) > len(own)
+    facts = brute.fact_upsert(mended)
+
+    store = P.full_refresh(spark, exports, tempfile.mkdtemp(prefix="revstar-store-"))
+    for _ in range(2):
+        unknown = C.repair_orphans(store, sellers, exports.batches)
+        assert Counter(r.asin for r in unknown.collect()) == Counter(f["asin"] for f in facts if f["asin"] not in known)
+        assert_same(store.read("product_dim"), dim)
+        assert_same(store.read("fact", columns=star.FACT_COLUMNS), facts)
+        report = R.monthly_rating(store.read("fact"), store.read("product_dim"), "category")
+        assert Counter(rows_of(store.read("metrics_category"), report.columns)) == Counter(rows_of(report))
+        files = {table: _files(store, table) for table in ("fact", "product_dim", "staged_reviews", "metrics_brand")}
+    C.repair_orphans(store, sellers, exports.batches)
+    assert files == {table: _files(store, table) for table in files}
+
+    C.withdraw_batch(store, exports.batches, 7)
+    rest = mended | {"review_export": [r for r in mended["review_export"] if r["batch_id"] != 7]}
+    assert_same(store.read("fact", columns=star.FACT_COLUMNS), brute.fact_upsert(rest))
