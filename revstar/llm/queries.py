@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,14 @@ from .url_filter import judge_urls
 TRAINING_ROWS = 2000
 #: Documents labelled good that stand for the trusted corpus, at most.
 TRUSTED_ROWS = 10_000
-#: Pseudonyms can only be undone or linked with the key; set your own in this Spark setting.
-KEY_SETTING, DEFAULT_KEY = "spark.revstar.pseudonymKey", "set-your-own-key"
+#: Spark setting with the key of pseudonyms. Whoever holds it can undo them. Event logs leave out settings named "secret".
+KEY_SETTING = "spark.revstar.pseudonymSecret"
+#: Stands in for the setting: drawn once a process and never shown, so pseudonyms are linked within it and can't be undone.
+_OWN_KEY = secrets.token_hex(32)
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, None) or _OWN_KEY
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +84,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return pseudonymise(documents(spark, folder).select("doc_id", "text"), spark.conf.get(KEY_SETTING, DEFAULT_KEY))
+    return pseudonymise(documents(spark, folder).select("doc_id", "text"), pseudonym_key(spark))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """All numbers, names and addresses here are made up for the test."""
 
 import datetime as dt
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -81,6 +82,34 @@ def test_written_dates_national_phones_and_ibans(spark):
         assert new != old and int("".join(str(int(c, 36)) for c in whole[4:] + whole[:4])) % 97 == 1
 
 
+def test_dates_with_names_or_slashes(spark):
+    iso, slashes, short, long, ordinal, never = _masked(spark, [
+        "1984-01-05", "on 1984/01/05.", "5 Jan 1984", "January 5, 1984", "the 5th of January 1984", "31 February 1984"])
+    day = dt.date.fromisoformat(iso)
+    assert day != dt.date(1984, 1, 5) and slashes == f"on {day:%Y/%m/%d}."
+    assert short == f"{day.day} {day:%b %Y}" and long == f"{day:%B} {day.day}, {day.year}"
+    assert re.fullmatch(rf"the {day.day}(st|nd|rd|th) of {day:%B %Y}", ordinal) and never == "31 February 1984"
+
+
+def test_long_ip_addresses(spark):
+    short, full, local, code = _masked(spark, ["2001:db8::ff00:42:8329", "from 2001:0DB8:0000:0000:0000:FF00:0042:8329.",
+                                               "fe80::1", "std::vector<int> a1::b2, 12:30:45"])
+    assert full == f"from {short}." and ipaddress.ip_address(short) != ipaddress.ip_address("2001:db8::ff00:42:8329")
+    assert ipaddress.ip_address(local) != ipaddress.ip_address("fe80::1") and code == "std::vector<int> a1::b2, 12:30:45"
+
+
+def test_plain_number_groups_stay(spark):
+    plain = ["200 300 4000 units", "ISBN 0306406157", "ISBN-10: 0306406157", "version 1984.12.03.7"]
+    *same, called = _masked(spark, [*plain, "phone: 509 555 6973"])
+    assert same == plain and re.fullmatch(r"phone: \d{3} \d{3} \d{4}", called) and "555 6973" not in called
+
+
+def test_plans_hide_the_key(spark, capsys):
+    pseudonymise(documents(spark, ["1984-12-03"]), "hidden-for-test").explain("extended")
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "hidden-for-test" not in shown
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD)
     got = pseudonymise(docs, "k")
