@@ -10,7 +10,7 @@ from revstar.llm.language_id import UNKNOWN, identify_languages, language_sample
 from revstar.llm.mixing import mixed_documents
 from revstar.llm.near_duplicates import near_duplicate_groups
 from revstar.llm.pseudonyms import pseudonymise
-from revstar.llm.queries import DEFAULT_KEY, KEY_SETTING, documents
+from revstar.llm.queries import documents, pseudonym_key
 from revstar.session import stored
 from revstar.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms; ``n_chars`` follows the new text."""
-    masked = pseudonymise(docs, spark.conf.get(KEY_SETTING, DEFAULT_KEY))
+    masked = pseudonymise(docs, pseudonym_key(spark))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
