@@ -3,8 +3,8 @@
 Every word gets a language from its beginning, ending, letter triples and, for
 common words, the word itself; learned transitions tie neighbouring words
 together. Forward-backward gives each word's probabilities, and a document's
-language is the one that holds most of its words. Texts are labelled in
-stretches of up to 64 words.
+language is the one that holds most of its words. Texts are worked through in
+stretches of 64 words at once, with the probabilities carried from one to the next.
 """
 
 from __future__ import annotations
@@ -48,14 +48,14 @@ def _features(words: Words, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return fixed, triples, first
 
 
-def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers in rows of up to 64 words of one text, and which cells are filled."""
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers in rows of up to 64 words of one text, each row's length, and its place in its text."""
     pieces = -(-np.diff(bounds) // STRETCH)
     number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = np.repeat(bounds[:-1], pieces) + number * STRETCH
     cells = start[:, None] + np.arange(STRETCH)
     filled = cells < np.repeat(bounds[1:], pieces)[:, None]
-    return np.where(filled, cells, 0), filled
+    return np.where(filled, cells, 0), filled.sum(1), number
 
 
 def forward_backward(scores: np.ndarray, filled: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,27 +83,49 @@ def forward_backward(scores: np.ndarray, filled: np.ndarray, transitions: np.nda
     return both, moves
 
 
+def _carried(local: np.ndarray, step: np.ndarray, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch learns from the words before it and from those after it in its text.
+
+    ``local`` is (cells, stretches, labels); ``number`` counts a text's stretches from 0. Each stretch is first
+    summed up as a matrix from the label before it to its last label, so that only whole stretches are walked in order.
+    """
+    labels = len(step)
+    across = np.where((number == 0)[:, None, None], 1, step) * local[0][:, None]
+    for t in range(1, len(local)):
+        now = (across.reshape(-1, labels) @ step).reshape(across.shape) * local[t][:, None]
+        across = np.where((t < length)[:, None, None], now / now.sum((1, 2), keepdims=True), across)
+    before, after = np.ones_like(local[0]), np.ones_like(local[0])
+    turns = np.split(np.argsort(number, kind="stable"), np.cumsum(np.bincount(number))[:-1])[1:]
+    for rows in turns:
+        now = np.einsum("ri,rij->rj", before[rows - 1], across[rows - 1])
+        before[rows] = now / now.sum(1, keepdims=True)
+    for rows in reversed(turns):
+        now = np.einsum("rij,rj->ri", across[rows], after[rows])
+        after[rows - 1] = now / now.sum(1, keepdims=True)
+    return before, after
+
+
 def _posteriors(model: LanguageModel, words: Words) -> np.ndarray:
     """Language probabilities of each word."""
     fixed, triples, first = _features(words, model.lexicon)
     scores = model.weights[fixed].sum(1) + np.add.reduceat(model.weights[triples], first, axis=0)
-    cells, filled = _stretches(words.bounds)
+    cells, length, number = _stretches(words.bounds)
     out = np.empty_like(scores)
     local = np.exp(scores - scores.max(1, keepdims=True))
     step = np.exp(model.transitions).astype(local.dtype)
-    local, length = local[cells].transpose(1, 0, 2).copy(), filled.sum(1)
+    local = local[cells].transpose(1, 0, 2).copy()
+    before, back = _carried(local, step, length, number)
     ahead = np.empty_like(local)
-    ahead[0] = local[0]
+    ahead[0] = np.where((number == 0)[:, None], 1, before @ step) * local[0]
     for t in range(1, STRETCH):
         now = (ahead[t - 1] @ step) * local[t]
         ahead[t] = now / now.sum(1, keepdims=True)
-    back = np.ones_like(local[0])
     for t in range(STRETCH - 1, -1, -1):
         here = t < length
         both = ahead[t] * back
         out[cells[here, t]] = (both / both.sum(1, keepdims=True))[here]
         now = (local[t] * back) @ step.T
-        back = np.where(here[:, None], now / now.sum(1, keepdims=True), 1)
+        back = np.where(here[:, None], now / now.sum(1, keepdims=True), back)
     return out
 
 

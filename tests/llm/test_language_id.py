@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from rows import ODD, documents
 
-from revstar.llm.language_id import (forward_backward, identify_languages, language_sample, predict_languages,
-                                     train_language_model)
+from revstar.llm.language_id import (_features, _posteriors, forward_backward, identify_languages, language_sample,
+                                     predict_languages, train_language_model)
+from revstar.llm.tokens import LETTERS, words_of
 
 PARTS = {"aa": ("bro", "tek", "und", "ich"), "bb": ("eau", "oi", "ment", "que"), "cc": ("cion", "ado", "rra", "os")}
 
@@ -45,6 +46,18 @@ def test_forward_backward_against_all_labellings():
     assert np.allclose(got[0], want / total)
 
 
+def test_long_texts_are_one_chain(model):
+    texts = [" ".join(_text(lang, i, 37) for i in range(4) for lang in PARTS), "", _text("bb", 3, 64), _text("cc", 4, 65), "bro"]
+    for words in words_of(pa.array(texts), LETTERS):
+        fixed, triples, first = _features(words, model.lexicon)
+        scores = model.weights[fixed].sum(1) + np.add.reduceat(model.weights[triples], first, axis=0)
+        got = _posteriors(model, words)
+        for start, end in zip(words.bounds, words.bounds[1:]):
+            if end > start:
+                whole, _ = forward_backward(scores[None, start:end].astype(float), np.ones((1, end - start), bool), model.transitions)
+                assert np.allclose(got[start:end], whole[0], atol=1e-4)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD + ["12 34 !"])
     got = {r.doc_id: r for r in identify_languages(docs, model).collect()}
