@@ -7,8 +7,6 @@ a product holding a large share of reviews then costs one row per month.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,21 +166,61 @@ def rank_within_month(metrics: DataFrame, label: str = "brand", k: int = 3) -> D
             .select("year_month", label, f"{label}_rank", "total_reviews"))
 
 
-def report_changes(reports: list[tuple[int, DataFrame]], label: str) -> DataFrame:
-    """Rows of a report that differ from the report of the load before.
+def month_changes(fact_by_batch: DataFrame) -> DataFrame:
+    """What each batch adds to the sums of a month's products, less what its corrections replace.
+
+    A fact row delivered again counts with the difference to the row that stood before.
+    """
+    c, before = F.col, Window.partitionBy("reviewer_rating_pk").orderBy("batch_id")
+    measures = {"rating_hundredths": X.hundredths(c("average_rating")), "fact_rows": F.lit(1), "reviews": c("review_count")}
+    rows = fact_by_batch.select("reviewer_rating_pk", "asin", "batch_id", F.date_format("date_value", "yyyy-MM").alias("year_month"),
+                                *[value.cast("bigint").alias(name) for name, value in measures.items()])
+    steps = rows.select("year_month", "asin", "batch_id",
+                        *[(c(name) - F.lag(name, 1, 0).over(before)).alias(name) for name in measures])
+    return steps.groupBy("year_month", "asin", "batch_id").agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def label_spans(dim: DataFrame, batches: DataFrame, label: str) -> DataFrame:
+    """The batches from which and before which each product has a label.
+
+    Before its first version a product has the NULL label. The last span has no end.
+    """
+    start = F.broadcast(batches.select(F.col("loaded_at").alias("start_date"), F.col("batch_id").alias("since")))
+    end = F.broadcast(batches.select(F.col("loaded_at").alias("end_date"), F.col("batch_id").alias("until")))
+    spans = dim.join(start, "start_date").join(end, "end_date", "left").select("asin", label, "since", "until")
+    unknown = spans.groupBy("asin").agg(F.min("since").alias("until"))
+    return spans.unionByName(unknown.select("asin", F.lit(None).cast(dim.schema[label].dataType).alias(label),
+                                            F.lit(None).cast("bigint").alias("since"), "until"))
+
+
+def report_changes(fact_by_batch: DataFrame, dim: DataFrame, batches: DataFrame, label: str) -> DataFrame:
+    """Rows of the monthly report that a load changed, with the figures before and after.
 
-    ``reports`` holds (batch_id, report) in load order. A row that only one of
-    the two has shows NULL on the other side; the NULL label matches itself.
+    All loads are followed in one pass: every change of a product's sums counts for the label that the product
+    has then, and moves on with it when the label changes. Running totals by month and label give the report
+    after each load. A row that only one of two reports has shows NULL on the other side; the first load
+    has no report before it and is left out.
     """
-    figures = ["avg_review_rating", "total_reviews"]
-    changes = []
-    for (_, old), (batch, new) in zip(reports, reports[1:]):
-        o, n = old.withColumn("_in", F.lit(True)).alias("o"), new.withColumn("_in", F.lit(True)).alias("n")
-        same = (F.col("o.year_month") == F.col("n.year_month")) & F.col(f"o.{label}").eqNullSafe(F.col(f"n.{label}"))
-        here = F.col("n._in").isNotNull()
-        equal = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in figures]
-        changes.append(o.join(n, same, "full_outer").filter(~(equal[0] & equal[1])).select(
-            F.lit(batch).cast("bigint").alias("batch_id"), F.coalesce("o.year_month", "n.year_month").alias("year_month"),
-            F.when(here, F.col(f"n.{label}")).otherwise(F.col(f"o.{label}")).alias(label),
-            *[F.col(f"{side}.{c}").alias(f"{name}_{c}") for c in figures for side, name in (("o", "old"), ("n", "new"))]))
-    return reduce(DataFrame.unionByName, changes)
+    c, sums = F.col, ["rating_hundredths", "fact_rows", "reviews"]
+    held = (month_changes(fact_by_batch).join(label_spans(dim, batches, label), "asin", "left")
+            .filter(c("until").isNull() | (c("until") > c("batch_id"))))
+    arrives = F.struct(F.greatest("batch_id", "since").alias("batch_id"), *sums)
+    leaves = F.struct(c("until").alias("batch_id"), *[(-c(name)).alias(name) for name in sums])
+    moves = held.select("year_month", label, F.inline(F.when(c("until").isNull(), F.array(arrives)).otherwise(F.array(arrives, leaves))))
+    steps = moves.groupBy("year_month", label, "batch_id").agg(*[F.sum(name).alias(name) for name in sums])
+    so_far = Window.partitionBy("year_month", label).orderBy("batch_id")
+    after = {name: F.sum(name).over(so_far) for name in sums}
+    both = steps.select("year_month", label, "batch_id", F.struct(*[v.alias(n) for n, v in after.items()]).alias("new"),
+                        F.struct(*[(v - c(n)).alias(n) for n, v in after.items()]).alias("old"))
+
+    def figures(side: str) -> list:
+        there = c(f"{side}.fact_rows") > 0
+        return [F.when(there, X.mean_of_hundredths(c(f"{side}.rating_hundredths"), c(f"{side}.fact_rows"))).alias(f"{side}_avg_review_rating"),
+                F.when(there, c(f"{side}.reviews")).alias(f"{side}_total_reviews")]
+
+    same = [c(f"old_{name}").eqNullSafe(c(f"new_{name}")) for name in ("avg_review_rating", "total_reviews")]
+    first = batches.agg(F.min("batch_id")).scalar()
+    return (both.select("batch_id", "year_month", label, *figures("old"), *figures("new"))
+            .filter(~(same[0] & same[1])).filter(c("batch_id") > first)
+            .select("batch_id", "year_month", label, "old_avg_review_rating", "new_avg_review_rating",
+                    "old_total_reviews", "new_total_reviews"))

@@ -283,9 +283,8 @@ def monthly_rating_by_category_as_of_batch(spark: SparkSession, folder: str,
 
 def report_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of the category report that each load changed, before and after."""
-    reports = [(batch, monthly_rating_by_category_as_of_batch(spark, folder, batch=batch))
-               for batch, _ in P.schedule_rows(read_exports(spark, folder).batches)]
-    return R.report_changes([(batch, stored(report, f"report-{batch}")) for batch, report in reports], "category")
+    wh = _wh(spark, folder)
+    return R.report_changes(wh.fact_by_batch, wh.product_dim, wh.exports.batches, "category")
 
 
 def weighted_monthly_rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
