@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revstar import schemas
 from revstar.operators import staging as S
+from revstar.plans.warehouse import Warehouse
 from revstar.sources.store import TableStore
 from revstar.sources.tables import read_exports
 from revstar.streaming import loader as L
@@ -47,6 +48,23 @@ def test_replay_after_a_crash_lands_everything_once(spark, reviews, tmp_path):
     store.write(reviews.limit(3), "lines", 0)                                  # half-written: no commit
     store.commit(1, {"lines": store.write(reviews.limit(5), "lines", 1)})      # written, but the stream didn't note it
     L.land(SS.review_stream(spark, f"{tmp_path}/in/*", 1), landing, f"{tmp_path}/checkpoint").awaitTermination()
-    got = L.landed(spark, landing, schemas.REVIEW_EXPORT)
+    folders = L.landed_folders(spark, landing)
+    assert set(folders) == {1}
+    got = L.landed(spark, folders, schemas.REVIEW_EXPORT, 1)
     assert Counter(rows_of(got)) == Counter(rows_of(reviews.filter("batch_id = 1")))
-    assert L.landed(spark, f"{tmp_path}/nothing", schemas.REVIEW_EXPORT).count() == 0
+    assert L.landed_folders(spark, f"{tmp_path}/nothing") == {}
+    assert L.landed(spark, folders, schemas.REVIEW_EXPORT, 2).count() == 0
+
+
+def test_batches_are_applied_once_complete(spark, tmp_path):
+    exports, root = read_exports(spark, folder("odd")), f"{tmp_path}/store"
+    for name, lines, stream in (("r", exports.reviews, SS.review_stream), ("p", exports.products, SS.product_stream)):
+        for batch in (1, 2):
+            _deliver(lines, f"{tmp_path}/{name}", batch, 1)
+        L.land(stream(spark, f"{tmp_path}/{name}/*", 1), f"{tmp_path}/land-{name}", f"{tmp_path}/cp-{name}").awaitTermination()
+    apply = lambda ended: L.apply_complete_batches(spark, f"{tmp_path}/land-r", f"{tmp_path}/land-p", exports.batches, root, ended)
+    assert apply(False).last_committed() == 1
+    store, whole = apply(True), Warehouse(exports, through=2)
+    assert store.last_committed() == 2
+    for table, want in (("fact", whole.fact), ("product_dim", whole.product_dim)):
+        assert Counter(rows_of(store.read(table), want.columns)) == Counter(rows_of(want))
