@@ -11,6 +11,9 @@ and the checkpoint make each exactly-once across restarts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +60,23 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
             .select("row_index", "batch_id", F.col("_reason").alias("reason")))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start streams with two state partitions a core, or fewer if the session shuffles into fewer.
+
+    Every micro-batch opens and commits each partition of the state, however little
+    arrived, and adaptive execution can't merge them. A stream keeps the number
+    that its checkpoint began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once."""
@@ -66,7 +86,8 @@ def start_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(df.sparkSession):
+        return writer.start()
 
 
 def start_staging(stream: DataFrame, staged_sink: str, quarantine_sink: str,

@@ -68,3 +68,20 @@ def test_batches_are_applied_once_complete(spark, tmp_path):
     assert store.last_committed() == 2
     for table, want in (("fact", whole.fact), ("product_dim", whole.product_dim)):
         assert Counter(rows_of(store.read(table), want.columns)) == Counter(rows_of(want))
+
+
+def test_state_partitions_follow_the_cores(spark, reviews, tmp_path):
+    """A session that shuffles into many partitions doesn't make every micro-batch commit as many."""
+    _deliver(reviews, f"{tmp_path}/in", 1, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        for query in SS.start_staging(SS.review_stream(spark, f"{tmp_path}/in/*"), f"{tmp_path}/staged", f"{tmp_path}/bad",
+                                      f"{tmp_path}/checkpoint"):
+            query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for sink in ("staged", "quarantine"):
+        partitions = list((tmp_path / "checkpoint" / sink / "state" / "0").glob("[0-9]*"))
+        assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
