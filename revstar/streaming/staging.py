@@ -6,7 +6,9 @@ but one arrives, so a batch may come in any number of micro-batches: copies of a
 line (always in one batch) are dropped and no line counts as late, while the
 state stays two batches big.
 Valid and failing lines go to two Parquet sinks; the file sink's commit log
-and the checkpoint make each exactly-once across restarts.
+and the checkpoint make each exactly-once across restarts. Copies of a line are
+identical, so each sink's stream keeps only its own lines before it drops copies,
+and the state for failing lines stays as small as their number.
 """
 
 from __future__ import annotations
@@ -45,19 +47,16 @@ def distinct_lines(stream: DataFrame, line_id: str = "row_index") -> DataFrame:
             .dropDuplicatesWithinWatermark([line_id]))
 
 
-def classified_lines(stream: DataFrame) -> DataFrame:
-    return distinct_lines(stream).withColumn("_reason", S.review_failure())
-
-
 def staged_review_stream(stream: DataFrame) -> DataFrame:
     """Typed rows of lines that pass validation."""
-    return S.typed_reviews(classified_lines(stream).filter(F.col("_reason").isNull()))
+    return S.typed_reviews(distinct_lines(stream.filter(S.review_failure().isNull())))
 
 
 def quarantine_stream(stream: DataFrame) -> DataFrame:
     """Failing lines with their first failed rule."""
-    return (classified_lines(stream).filter(F.col("_reason").isNotNull())
-            .select("row_index", "batch_id", F.col("_reason").alias("reason")))
+    failing = (stream.select("row_index", "batch_id", S.review_failure().alias("reason"))
+               .filter(F.col("reason").isNotNull()))
+    return distinct_lines(failing).drop("_event")
 
 
 @contextmanager
