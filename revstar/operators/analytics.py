@@ -98,22 +98,24 @@ def rating_drift(fact_by_batch: DataFrame) -> DataFrame:
         mean(last - first).alias("rating_drift"))
 
 
-def complaint_words(current: DataFrame, current_products: DataFrame, k: int = 20) -> DataFrame:
+def complaint_words(staged: DataFrame, current: DataFrame, current_products: DataFrame, k: int = 20) -> DataFrame:
     """Per category, the k words whose share of poor reviews (1 or 2 stars) most
     exceeds their share of good ones (4 or 5).
 
-    Words are counted per product before the category is attached, so a busy
-    product meets the join as one row per word. The empty word stands for the
-    review itself and carries the totals.
+    ``current`` and the products decide on each line's category by their short columns.
+    Only then is it joined to the text in ``staged``, which is dealt out by line already.
+    Words are added up by category within every task, so few rows are shuffled. The
+    empty word stands for the review itself and carries the totals.
     """
     c = F.col
     rated = current.filter(c("overall").isin(1, 2, 4, 5))
     words = F.split(F.lower(X.scrub_text(F.coalesce("reviewText", F.lit("")))), r"(?U)\s+")
-    seen = rated.select("asin", (c("overall") <= 2).alias("poor"),
-                        F.explode(F.array_union(F.array_distinct(words), F.array(F.lit("")))).alias("word"))
-    per = seen.groupBy("asin", "word").agg(F.count_if("poor").alias("p"), F.count_if(~c("poor")).alias("g"))
-    counts = (per.join(_labels(current_products, "category"), "asin", "left").groupBy("category", "word")
-              .agg(*[F.sum(n).cast("decimal(18,0)").alias(n) for n in ("p", "g")]))
+    lines = rated.select("row_index", "asin", "overall").join(_labels(current_products, "category"), "asin", "left")
+    labelled = staged.select("row_index", "reviewText").join(lines.drop("asin"), "row_index")
+    seen = labelled.select("category", (c("overall") <= 2).alias("poor"),
+                           F.explode(F.array_union(F.array_distinct(words), F.array(F.lit("")))).alias("word"))
+    counts = seen.groupBy("category", "word").agg(*[F.count_if(side).cast("decimal(18,0)").alias(n)
+                                                    for n, side in (("p", c("poor")), ("g", ~c("poor")))])
     total = lambda n: F.greatest(c(f"all_{n}"), F.lit(1)).cast("decimal(18,0)")
     totals = counts.filter("word = ''").select(c("category").alias("_category"), c("p").alias("all_p"), c("g").alias("all_g"))
     joined = counts.filter("word != ''").join(totals, c("category").eqNullSafe(c("_category")))

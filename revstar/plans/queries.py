@@ -359,7 +359,7 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 def complaint_words_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the words that set poor reviews apart from good ones."""
     wh = _wh(spark, folder)
-    return A.complaint_words(wh.current_reviews, wh.current_products)
+    return A.complaint_words(wh.staged_reviews, wh.current_reviews, wh.current_products)
 
 
 def co_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
