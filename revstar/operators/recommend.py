@@ -27,29 +27,35 @@ def recommend(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     A reviewer's own products are left out. There are fewer than ``k`` only where fewer others exist.
     Related products and each reviewer's ``k`` most popular new ones are all that can
-    come out on top, so no reviewer is compared with all products.
+    come out on top, so no reviewer is compared with all products. Candidates carry their
+    popularity with them and are dealt out by reviewer once, together with the reviewer's own products.
     """
     c, share = F.col, lambda part: F.floor(part.cast("double") * UNIT / (F.col("reviewers") + PRIOR))
     seen = stored(reviews.select("reviewerID", "asin").distinct(), "seen")
     busiest, everybody = seen.groupBy("reviewerID").count().agg(F.max("count"), F.count("count")).first()
     products = stored(seen.groupBy("asin").agg(F.count(F.lit(1)).alias("reviewers")), "products")
-    related = (co_reviewed(seen, RELATED).join(products, "asin")
-               .select("asin", "other_asin", share(c("shared_reviewers")).alias("score")))
-    near = seen.join(related, "asin").groupBy("reviewerID", c("other_asin").alias("asin")).agg(F.sum("score").alias("score"))
-    found = (near.join(seen, ["reviewerID", "asin"], "left_anti")
-             .unionByName(popular_unseen(seen, products, k, busiest or 0).withColumn("score", F.lit(0).cast("bigint")))
-             .groupBy("reviewerID", "asin").agg(F.sum("score").alias("score")))
-    own = seen.join(products, "asin").groupBy("reviewerID").agg(F.sum(share(F.lit(PRIOR))).alias("open"))
-    score = c("score") + c("open").cast("double") * c("reviewers") / max(everybody, 1)
+    popularity = products.select(c("asin").alias("other_asin"), c("reviewers").alias("popularity"))
+    related = (co_reviewed(seen, RELATED).join(products, "asin").join(popularity, "other_asin")
+               .select("asin", "other_asin", "popularity", share(c("shared_reviewers")).alias("score")))
+    none = F.lit(0).cast("bigint")
+    near = seen.join(related, "asin").select("reviewerID", c("other_asin").alias("asin"), "popularity", "score", none.alias("open"))
+    popular = popular_unseen(seen, products, k, busiest or 0).select(
+        "reviewerID", "asin", c("reviewers").alias("popularity"), none.alias("score"), none.alias("open"))
+    # Only a reviewer's own products have an open share, which is above 0.
+    own = seen.join(products, "asin").select(
+        "reviewerID", "asin", c("reviewers").alias("popularity"), none.alias("score"), share(F.lit(PRIOR)).alias("open"))
+    found = (near.unionByName(popular).unionByName(own).repartition("reviewerID").groupBy("reviewerID", "asin")
+             .agg(F.sum("score").alias("score"), F.max("popularity").alias("popularity"), F.sum("open").alias("own"))
+             .withColumn("open", F.sum("own").over(Window.partitionBy("reviewerID"))).filter("own = 0"))
+    score = c("score") + c("open").cast("double") * c("popularity") / max(everybody, 1)
     best = Window.partitionBy("reviewerID").orderBy(F.desc("total"), "asin")
-    return (found.join(products, "asin").join(own, "reviewerID")
-            .select("reviewerID", "asin", score.alias("total"))
+    return (found.select("reviewerID", "asin", score.alias("total"))
             .withColumn("rank", F.row_number().over(best).cast("bigint")).filter(c("rank") <= k)
             .select("reviewerID", "rank", "asin"))
 
 
 def popular_unseen(seen: DataFrame, products: DataFrame, k: int, busiest: int) -> DataFrame:
-    """Each reviewer's ``k`` most popular products (reviewerID, asin) among those it hasn't reviewed.
+    """Each reviewer's ``k`` most popular products (reviewerID, asin, reviewers) among those it hasn't reviewed.
 
     Popular products are numbered only as far as a reviewer of ``busiest`` products, the
     highest number there is, can need. Between two neighbouring numbers that a reviewer has seen lie unseen ones, and the first ``k`` of those are taken.
@@ -57,7 +63,7 @@ def popular_unseen(seen: DataFrame, products: DataFrame, k: int, busiest: int) -
     c = F.col
     order = [F.desc("reviewers"), c("asin")]
     popular = stored(products.orderBy(*order).limit(busiest + k)
-                     .select("asin", F.row_number().over(Window.orderBy(*order)).alias("place")), "popular")
+                     .select("asin", "reviewers", F.row_number().over(Window.orderBy(*order)).alias("place")), "popular")
     end = seen.select("reviewerID").distinct().withColumn("place", F.lit(popular.count() + 1))
     by_place = Window.partitionBy("reviewerID").orderBy("place")
     gaps = (seen.join(popular, "asin").select("reviewerID", "place").unionByName(end)
@@ -66,4 +72,4 @@ def popular_unseen(seen: DataFrame, products: DataFrame, k: int, busiest: int) -
             .withColumn("wanted", k - (c("before") - (c("nth") - 1)))
             .filter((c("wanted") > 0) & (c("place") > c("before") + 1)))
     places = F.sequence(c("before") + 1, F.least(c("place") - 1, c("before") + c("wanted")))
-    return gaps.select("reviewerID", F.explode(places).alias("place")).join(popular, "place").select("reviewerID", "asin")
+    return gaps.select("reviewerID", F.explode(places).alias("place")).join(popular, "place").select("reviewerID", "asin", "reviewers")
