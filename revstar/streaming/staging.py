@@ -60,20 +60,24 @@ def quarantine_stream(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start streams with two state partitions a core, or fewer if the session shuffles into fewer.
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Start streams with two state partitions a core, or fewer if the session shuffles into fewer,
+    and without micro-batches that hold no rows.
 
     Every micro-batch opens and commits each partition of the state, however little
     arrived, and adaptive execution can't merge them. A stream keeps the number
-    that its checkpoint began with.
+    that its checkpoint began with. A micro-batch without rows would only release old
+    state, which the next one with rows does as well.
     """
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    partitions, empty = "spark.sql.shuffle.partitions", "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = {name: spark.conf.get(name) for name in (partitions, empty)}
+    spark.conf.set(partitions, str(min(int(before[partitions]), 2 * spark.sparkContext.defaultParallelism)))
+    spark.conf.set(empty, "false")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def start_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
@@ -85,7 +89,7 @@ def start_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with state_partitions(df.sparkSession):
+    with stream_settings(df.sparkSession):
         return writer.start()
 
 

@@ -85,3 +85,13 @@ def test_state_partitions_follow_the_cores(spark, reviews, tmp_path):
     for sink in ("staged", "quarantine"):
         partitions = list((tmp_path / "checkpoint" / sink / "state" / "0").glob("[0-9]*"))
         assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_no_micro_batch_without_rows(spark, reviews, tmp_path):
+    """The watermark moves with every load, which alone is no reason for a micro-batch."""
+    for batch in (1, 2, 3):
+        _deliver(reviews, f"{tmp_path}/in", batch, 1)
+        query = SS.start_sink(SS.quarantine_stream(SS.review_stream(spark, f"{tmp_path}/in/*")), f"{tmp_path}/bad", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+    assert sorted(f.name for f in (tmp_path / "checkpoint/commits").iterdir() if f.name.isdigit()) == ["0", "1", "2"]
+    assert Counter(rows_of(spark.read.parquet(f"{tmp_path}/bad"))) == Counter(rows_of(S.review_validation_errors(reviews)))
