@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as X
 from ..schemas import FACT_GRAIN
+from ..session import stored
 from .maintenance import changed_column_names, TRACKED_PRODUCT_COLUMNS
 
 
@@ -240,21 +241,25 @@ def batch_summary(wh) -> DataFrame:
         "batch_id", "loaded_at", *[F.coalesce(c(n), F.lit(0)).cast("bigint").alias(n) for n in names])
 
 
-def co_reviewed(current_reviews: DataFrame, k: int = 10, chunk: int = 1000) -> DataFrame:
+def co_reviewed(current_reviews: DataFrame, k: int = 10, chunk: int = 1000, task_pairs: int = 2_000_000) -> DataFrame:
     """Per product, the ``k`` others with the most reviewers in common; ties go by product id.
 
-    A reviewer's products are dealt into chunks of about ``chunk``, and each chunk meets
-    all of the reviewer's products in a group of its own, so the busiest reviewers are
-    spread over tasks. Each pair is counted once, in one order, with partial sums before
-    the shuffle.
+    A reviewer's products are dealt into chunks of about ``chunk``, or fewer where a chunk would
+    make more than ``task_pairs`` pairs. Each chunk meets all of the reviewer's products in a group
+    of its own, so the busiest reviewers are spread over tasks. There are as many tasks as
+    the pairs need at about ``task_pairs`` each, since a task counts its pairs in memory. Each
+    pair is counted once, in one order, with partial sums before the shuffle.
     """
-    c = F.col
+    c, spark = F.col, current_reviews.sparkSession
     products = F.count(F.lit(1)).over(Window.partitionBy("reviewerID"))
-    dealt = (current_reviews.select("reviewerID", "asin").distinct().withColumn("_n", products).filter("_n > 1")
-             .select("reviewerID", "asin", F.ceil(c("_n") / chunk).cast("int").alias("chunks")))
+    chunks = F.ceil(F.greatest(c("_n") / chunk, c("_n") * c("_n") / task_pairs)).cast("int")
+    dealt = stored(current_reviews.select("reviewerID", "asin").distinct().withColumn("_n", products).filter("_n > 1")
+                   .select("reviewerID", "asin", "_n", chunks.alias("chunks")), "reviewed")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (dealt.agg(F.sum("_n")).first()[0] or 0) // task_pairs + 1)
     one = dealt.select("reviewerID", "asin", F.pmod(F.xxhash64("asin"), c("chunks")).cast("int").alias("chunk"))
     others = dealt.select("reviewerID", c("asin").alias("other_asin"), F.explode(F.sequence(F.lit(0), c("chunks") - 1)).alias("chunk"))
-    shared = (one.join(others, ["reviewerID", "chunk"]).filter(c("asin") < c("other_asin"))
+    group = ["reviewerID", "chunk"]
+    shared = (one.repartition(tasks, *group).join(others.repartition(tasks, *group), group).filter(c("asin") < c("other_asin"))
               .groupBy("asin", "other_asin").agg(F.count(F.lit(1)).alias("shared_reviewers")))
     both = shared.unionByName(shared.select(c("other_asin").alias("asin"), c("asin").alias("other_asin"), "shared_reviewers"))
     order = Window.partitionBy("asin").orderBy(F.desc("shared_reviewers"), "other_asin")

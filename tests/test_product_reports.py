@@ -48,6 +48,16 @@ def test_a_busy_reviewer_is_dealt_into_chunks(spark):
     assert sorted(rows_of(A.co_reviewed(df, k=3, chunk=10))) == sorted(_co_reviewed(reviews, 3))
 
 
+def test_tasks_grow_with_the_pairs_of_products(spark):
+    """A task counts its pairs in memory, so a busy reviewer's pairs go to many groups and tasks."""
+    reviews = [("busy", f"p{i}") for i in range(60)] + [(f"r{i}", f"p{i % 9}") for i in range(30)] + [("r1", "p7")]
+    df = spark.createDataFrame(reviews, "reviewerID string, asin string")
+    got = A.co_reviewed(df, k=3, task_pairs=100)
+    assert sorted(rows_of(got)) == sorted(_co_reviewed(reviews, 3))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [reviewerID" in plan and ", 37" in plan     # 60 * 60 + 2 * 2 pairs
+
+
 def test_ratings_by_product_version(spark, data):
     import datetime as dt
     from fractions import Fraction
