@@ -25,6 +25,7 @@ from ..operators import staging as S
 from ..operators import star
 from ..operators.contract import enforce_not_null
 from ..schemas import NOT_NULL, STORED
+from ..session import together
 from ..sources.store import Parts, TableStore
 from ..sources.tables import RawExports
 from . import upkeep as U
@@ -49,15 +50,19 @@ def stage_batches(store: TableStore, exports: RawExports, batch: int) -> tuple[d
     by = ["batch_id"]
     staged, quarantine = S.split_reviews(exports.reviews)
     products = S.stage_product_metadata(S.clean_product_metadata(exports.products))
-    parts = {
-        "staged_reviews": store.write_parts(enforce_not_null(staged, NOT_NULL["stage_reviews"], "staged_reviews"),
-                                            "staged_reviews", batch, by),
-        "review_quarantine": store.write_parts(quarantine, "review_quarantine", batch, by),
-        "staged_products": store.write_parts(
-            enforce_not_null(products, NOT_NULL["stage_product_metadata"], "staged_products"), "staged_products", batch, by)}
-    rejected = star.rejected_fact_rows(store.read_parts("staged_reviews", parts["staged_reviews"]))
-    parts["rejected_fact_rows"] = store.write_parts(rejected, "rejected_fact_rows", batch, by)
-    return parts, store.write(S.product_validation_errors(exports.products), "product_quarantine", batch)
+
+    def write_reviews() -> dict[str, Parts]:
+        parts = store.write_parts(enforce_not_null(staged, NOT_NULL["stage_reviews"], "staged_reviews"), "staged_reviews", batch, by)
+        rejected = star.rejected_fact_rows(store.read_parts("staged_reviews", parts))
+        return {"staged_reviews": parts, "rejected_fact_rows": store.write_parts(rejected, "rejected_fact_rows", batch, by)}
+
+    parts, failing, records, errors = together(
+        write_reviews,
+        lambda: store.write_parts(quarantine, "review_quarantine", batch, by),
+        lambda: store.write_parts(enforce_not_null(products, NOT_NULL["stage_product_metadata"], "staged_products"),
+                                  "staged_products", batch, by),
+        lambda: store.write(S.product_validation_errors(exports.products), "product_quarantine", batch))
+    return parts | {"review_quarantine": failing, "staged_products": records}, errors
 
 
 def write_dates(store: TableStore, dates: DataFrame, batch: int) -> str:
@@ -116,17 +121,18 @@ def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
     state = {table: parts | staged.get(table, {}) for table, parts in before.items()}
 
     new_dates = star.build_date_dim(reviews)
-    state["fact"], changes, months = U.merge_fact_days(
-        store, star.review_fact_build(reviews, exports.batches, batch), batch, state["fact"])
     source = M.initial_load_rows(products) if batch == order[0] else S.standardize_products(products, exports.batches)
-    state["product_dim"], versions = U.merge_products(store, source, loaded_at, batch, state["product_dim"], null_safe)
-    state, touched = U.refresh_reports(store, batch, state, months, U.relabelled(versions))
-    store.commit(batch, {
-        "date_dim": write_dates(store, new_dates if dates is None else M.merge_insert_only(dates, new_dates, "date_id"), batch),
-        "product_quarantine": quarantine, "fact_changes": changes,
-        "product_changes": store.write(versions, "product_changes", batch),
-        "report_changes": store.write(touched, "report_changes", batch),
-        "quality_report": write_quality(store, raw, staged, state, batch)}, state)
+    (facts, changes, months), (dimension, versions), date_dim = together(
+        lambda: U.merge_fact_days(store, star.review_fact_build(reviews, exports.batches, batch), batch, state["fact"]),
+        lambda: U.merge_products(store, source, loaded_at, batch, state["product_dim"], null_safe),
+        lambda: write_dates(store, new_dates if dates is None else M.merge_insert_only(dates, new_dates, "date_id"), batch))
+    state, touched = U.refresh_reports(store, batch, state | {"fact": facts, "product_dim": dimension}, months, U.relabelled(versions))
+    product_changes, report_changes, quality = together(
+        lambda: store.write(versions, "product_changes", batch),
+        lambda: store.write(touched, "report_changes", batch),
+        lambda: write_quality(store, raw, staged, state, batch))
+    store.commit(batch, {"date_dim": date_dim, "product_quarantine": quarantine, "fact_changes": changes,
+                         "product_changes": product_changes, "report_changes": report_changes, "quality_report": quality}, state)
     return state
 
 

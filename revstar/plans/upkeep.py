@@ -15,6 +15,7 @@ Nothing shows to readers until the caller commits that index.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from ..operators import maintenance as M
 from ..operators import metrics as R
 from ..operators.contract import enforce_not_null
 from ..schemas import NOT_NULL, TRACKED_PRODUCT_COLUMNS
-from ..session import stored
+from ..session import stored, together
 from ..sources.store import Parts, TableStore, by_day
 
 #: Groups that a store splits its products into, by a hash of the product id.
@@ -56,20 +57,20 @@ def merge_fact_days(store: TableStore, rows: DataFrame, batch: int, parts: Parts
     """
     rows = stored(enforce_not_null(rows, NOT_NULL["review_fact"], "fact"), "fact-rows")
     days = day_parts(rows)
-    old = store.read_parts("fact", parts, days)
-    new = write_fact_days(store, M.merge_upsert(old, rows), batch)
-
     measures = F.struct("average_rating", "review_count")
-    before = old.select("reviewer_rating_pk", measures.alias("_old"))
-    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
-    came = (rows.join(before, "reviewer_rating_pk", "left").groupBy("date_value")
-            .agg(count(F.col("_old").isNull(), "inserted_rows"), count(F.col("_old").isNotNull(), "updated_rows"),
-                 count(~measures.eqNullSafe(F.col("_old")), "_altered")))
-    held = old.groupBy("date_value").agg(F.count(F.lit(1)).alias("_held"))
-    changes = stored(came.join(held, "date_value", "left").coalesce(1), "fact-changes")
+    # The merge carries what a row held before and whether it came now, so the old days are read and joined once.
+    old = store.read_parts("fact", parts, days).withColumns({"_old": measures, "_came": F.lit(None).cast("boolean")})
+    came = rows.withColumns({"_old": F.lit(None).cast(old.schema["_old"].dataType), "_came": F.lit(True)})
+    merged = stored(M.merge_upsert(old, came, update_cols=("average_rating", "review_count", "start_date", "_came")), "fact-merged")
+
+    count = lambda condition, name: F.count(F.when(F.col("_came") & condition, 1)).alias(name)
+    report = (merged.groupBy("date_value")
+              .agg(count(F.col("_old").isNull(), "inserted_rows"), count(F.col("_old").isNotNull(), "updated_rows"),
+                   F.count(F.lit(1)).alias("row_count"), count(~measures.eqNullSafe(F.col("_old")), "_altered")))
+    new, changes = together(lambda: write_fact_days(store, merged.select(*rows.columns), batch),
+                            lambda: stored(report.coalesce(1), "fact-changes"))
     months = changes.filter("_altered > 0").select(F.date_format("date_value", "yyyy-MM")).distinct()
-    report = changes.select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", "inserted_rows", "updated_rows",
-                            (F.coalesce("_held", F.lit(0)) + F.col("inserted_rows")).alias("row_count"))
+    report = changes.select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", "inserted_rows", "updated_rows", "row_count")
     return parts | new, store.write(report, "fact_changes", batch), {r[0] for r in months.collect()}
 
 
@@ -160,11 +161,16 @@ def refresh_reports(store: TableStore, batch: int, state: dict[str, Parts], mont
                 parts.add(part(row["year_month"]))
     current = store.read_parts("product_dim", state["product_dim"], group_parts(range(PRODUCT_GROUPS), closed=False))
     written = store.spark.createDataFrame([], "report string, batch_id bigint, year_month string, report_rows bigint, total_reviews bigint")
-    for table, label in REPORTS.items():
+
+    def write(table: str, label: str) -> Parts:
+        if not touched[label]:
+            return {}
+        rows = R.rating_report(store.read_parts("product_months", sums, touched[label]), current, label)
+        return store.write_parts(rows.repartition("year_month"), table, batch, ["year_month"])
+
+    for (table, label), new in zip(REPORTS.items(), together(*[partial(write, *r) for r in REPORTS.items()]), strict=True):
         kept = {p: f for p, f in state[table].items() if p not in touched[label]}
-        if touched[label]:
-            rows = R.rating_report(store.read_parts("product_months", sums, touched[label]), current, label)
-            new = store.write_parts(rows.repartition("year_month"), table, batch, ["year_month"])
+        if new:
             written = written.unionByName(store.read_parts(table, new).groupBy("year_month").agg(
                 F.count(F.lit(1)).alias("report_rows"), F.sum("total_reviews").alias("total_reviews"))
                 .select(F.lit(label).alias("report"), F.lit(batch).cast("bigint").alias("batch_id"), "year_month",

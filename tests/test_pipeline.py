@@ -4,6 +4,7 @@ nothing, interrupted runs resume, and a failed write keeps the old state."""
 import os
 import re
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
@@ -16,7 +17,9 @@ from revstar.operators import staging as S
 from revstar.operators import star
 from revstar.operators.contract import enforce_not_null
 from revstar.plans import pipeline as P
+from revstar.plans import upkeep as U
 from revstar.plans.warehouse import Warehouse
+from revstar.session import together
 from revstar.sources.store import TableStore
 from revstar.sources.tables import RawExports, read_exports
 
@@ -125,3 +128,26 @@ def test_first_batch_again_keeps_a_negative_price(spark, exports):
     store = P.run_loads(spark, few, new_root(), through=1)
     before = Counter(rows_of(store.read("product_dim")))
     assert Counter(rows_of(P.rerun_last_batch(spark, few, store.root).read("product_dim"))) == before
+
+
+def test_steps_of_a_load_run_together(spark):
+    """Each step waits for the other, so they only end if they run at the same time."""
+    both = threading.Barrier(2, timeout=30)
+    count = lambda n: both.wait() * 0 + spark.range(n).count()
+    assert together(lambda: count(3), lambda: count(5)) == [3, 5]
+
+
+def test_old_days_are_joined_once_in_a_merge(spark, exports, monkeypatch):
+    """The merge and its change report come from one join with the stored days."""
+    store, merges, reads = TableStore(spark, new_root()), [], []
+    merge, read = U.M.merge_upsert, TableStore.read_parts
+    monkeypatch.setattr(U.M, "merge_upsert", lambda old, new, **kw: merges.append(old.columns) or merge(old, new, **kw))
+    monkeypatch.setattr(TableStore, "read_parts", lambda *a, **kw: reads.append(a[1]) or read(*a, **kw))
+    staged = S.stage_reviews(exports.reviews)
+    parts = {}
+    for batch in (1, 2):
+        parts, path, _ = U.merge_fact_days(store, star.review_fact_build(staged, exports.batches, batch), batch, parts)
+    assert reads == ["fact"] * 2 and all("_old" in columns for columns in merges)
+    held = Counter(r.date_value for r in read(store, "fact", parts).collect())
+    changes = spark.read.parquet(path).collect()
+    assert changes and all(r.row_count == held[r.date_value] and r.inserted_rows + r.updated_rows <= r.row_count for r in changes)
