@@ -42,6 +42,17 @@ def product_months(fact: DataFrame, date_dim: DataFrame | None = None) -> DataFr
                  sums(c("review_count"), "reviews"), sums(hundredths * c("review_count"), "weighted_hundredths")))
 
 
+def product_month_changes(altered: DataFrame) -> DataFrame:
+    """What new and changed fact rows add to ``product_months``.
+
+    ``altered`` holds the rows as they are now, with the measures before in ``_old`` (NULL for new rows).
+    """
+    before = altered.filter(F.col("_old").isNotNull()).select("date_value", "asin", "_old.average_rating", "_old.review_count")
+    less = product_months(before)
+    return product_months(altered).unionByName(less.select(
+        "year_month", "asin", *[(-F.col(name)).alias(name) for name in less.columns[2:]]))
+
+
 def label_months(months: DataFrame, dim: DataFrame, label: str) -> DataFrame:
     """``product_months`` added up by the current ``label`` of each product."""
     labels = current_versions(dim).select("asin", label)

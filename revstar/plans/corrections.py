@@ -16,7 +16,7 @@ from ..operators import maintenance as M
 from ..operators import quality as Q
 from ..operators import staging as S
 from ..operators import star
-from ..schemas import FACT_GRAIN
+from ..schemas import FACT_GRAIN, REPLACED_AT
 from ..session import stored
 from ..sources.store import ERASED, Parts, TableStore
 from ..sources.tables import RawExports
@@ -175,9 +175,9 @@ def compact_fact(store: TableStore, full_bytes: int = 128 << 20) -> DataFrame:
     def figures(parts: Parts) -> DataFrame:
         files = (store.read_parts("fact", parts, details=True)
                  .groupBy("date_value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-                 .agg(F.count(F.lit(1)).alias("rows")))
+                 .agg(F.count(F.when(F.col(REPLACED_AT.name).isNull(), 1)).alias("keys")))
         return files.groupBy("date_value").agg(
-            F.sum("rows").alias("row_count"), F.count("file").alias("files"), F.sum("size").alias("bytes"),
+            F.sum("keys").alias("row_count"), F.count("file").alias("files"), F.sum("size").alias("bytes"),
             F.count(F.when(F.col("size") < full_bytes, 1)).alias("small"))
 
     before = stored(figures(state["fact"]), "fact-files")

@@ -25,7 +25,7 @@ from ..operators import staging as S
 from ..operators import star
 from ..operators.contract import enforce_not_null
 from ..schemas import NOT_NULL, STORED
-from ..session import together
+from ..session import stored, together
 from ..sources.store import Parts, TableStore
 from ..sources.tables import RawExports
 from . import upkeep as U
@@ -122,11 +122,11 @@ def load_batch(store: TableStore, exports: RawExports, batch: int, loaded_at,
 
     new_dates = star.build_date_dim(reviews)
     source = M.initial_load_rows(products) if batch == order[0] else S.standardize_products(products, exports.batches)
-    (facts, changes, months), (dimension, versions), date_dim = together(
+    (facts, changes, altered), (dimension, versions), date_dim = together(
         lambda: U.merge_fact_days(store, star.review_fact_build(reviews, exports.batches, batch), batch, state["fact"]),
         lambda: U.merge_products(store, source, loaded_at, batch, state["product_dim"], null_safe),
         lambda: write_dates(store, new_dates if dates is None else M.merge_insert_only(dates, new_dates, "date_id"), batch))
-    state, touched = U.refresh_reports(store, batch, state | {"fact": facts, "product_dim": dimension}, months, U.relabelled(versions))
+    state, touched = U.refresh_reports(store, batch, state | {"fact": facts, "product_dim": dimension}, set(), U.relabelled(versions), altered)
     product_changes, report_changes, quality = together(
         lambda: store.write(versions, "product_changes", batch),
         lambda: store.write(touched, "report_changes", batch),
@@ -145,11 +145,14 @@ def run_loads(spark: SparkSession, exports: RawExports, root: str, through: int
     """
     store = TableStore(spark, root)
     done = store.last_committed()
-    for batch, loaded_at in schedule_rows(exports.batches):
-        if through is not None and batch > through:
-            break
-        if done is not None and batch <= done:
-            continue
+    pending = [(batch, loaded_at) for batch, loaded_at in schedule_rows(exports.batches)
+               if (through is None or batch <= through) and (done is None or batch > done)]
+    if len(pending) > 1:
+        # Each load then reads its own lines and not those of all batches.
+        due = F.col("batch_id").isin([batch for batch, _ in pending])
+        exports = RawExports(*together(lambda: stored(exports.reviews.filter(due), "review-lines", by="batch_id"),
+                                       lambda: stored(exports.products.filter(due), "product-lines", by="batch_id")), exports.batches)
+    for batch, loaded_at in pending:
         load_batch(store, exports, batch, loaded_at, null_safe)
     return store
 

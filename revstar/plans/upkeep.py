@@ -1,12 +1,13 @@
 """Stored tables kept up to date by changes: each load writes only the parts that it touches.
 
-* The fact table is kept by day.
+* The fact table is kept by day. A load adds its new and changed rows to the days that they fall on.
 * The product dimension is kept in groups of products. A group's current versions
   are one part and written anew when one of them changes. Its closed versions
   never change again, so each load adds those that it closes as new files.
 * The monthly reports are kept by month, next to the sums per product and month
-  that they are made from. A load recomputes the months in which a fact changed, or a
-  product with reviews got another label.
+  that they are made from. A load adds the differences that it makes to those sums, and
+  recomputes the reports of months in which a fact changed, or a product with reviews got
+  another label.
 
 Every function takes the index of parts before the change and returns the one after it.
 Nothing shows to readers until the caller commits that index.
@@ -24,12 +25,14 @@ from ..functions import instant, open_end
 from ..operators import maintenance as M
 from ..operators import metrics as R
 from ..operators.contract import enforce_not_null
-from ..schemas import NOT_NULL, TRACKED_PRODUCT_COLUMNS
+from ..schemas import NOT_NULL, REPLACEABLE, REPLACED_AT, TRACKED_PRODUCT_COLUMNS
 from ..session import stored, together
-from ..sources.store import Parts, TableStore, by_day
+from ..sources.store import Parts, TableStore, writers
 
 #: Groups that a store splits its products into, by a hash of the product id.
 PRODUCT_GROUPS = 64
+#: Fact rows of a day that one file takes, about.
+FILE_ROWS = 1_000_000
 #: Reports kept by month and the product attribute that each is by.
 REPORTS = {"metrics_category": "category", "metrics_brand": "brand"}
 
@@ -38,9 +41,17 @@ REPORTS = {"metrics_category": "category", "metrics_brand": "brand"}
 
 
 def write_fact_days(store: TableStore, rows: DataFrame, batch: int) -> Parts:
-    """Write fact rows by day, sorted by product within each file."""
+    """Write fact rows by day, sorted by product within each file.
+
+    Most rows of a load fall on few days and the rest on thousands, each with a file of its own.
+    So writers get equal numbers of days, and a day beyond ``FILE_ROWS`` goes to several.
+    """
     guarded = enforce_not_null(rows, NOT_NULL["review_fact"], "fact")
-    return store.write_parts(by_day(guarded, "date_value", "asin"), "fact", batch, ["date_value"])
+    days = guarded.groupBy("date_value").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_pieces"))
+    piece = F.pmod(F.xxhash64("reviewer_rating_pk"), F.col("_pieces"))
+    dealt = (guarded.join(F.broadcast(days), "date_value").repartition(writers(store.spark), "date_value", piece)
+             .sortWithinPartitions("date_value", "asin"))
+    return store.write_parts(dealt.select(*rows.columns), "fact", batch, ["date_value"])
 
 
 def day_parts(df: DataFrame, column: str = "date_value") -> list[str]:
@@ -48,30 +59,45 @@ def day_parts(df: DataFrame, column: str = "date_value") -> list[str]:
     return [f"date_value={r[0]}" for r in df.select(column).distinct().collect()]
 
 
-def merge_fact_days(store: TableStore, rows: DataFrame, batch: int, parts: Parts) -> tuple[Parts, str, set[str]]:
+def merge_fact_days(store: TableStore, rows: DataFrame, batch: int, parts: Parts) -> tuple[Parts, str, DataFrame]:
     """Merge one batch's fact rows into the days that they fall on.
 
+    Only new and changed rows are written, next to the files that a day has, so a load
+    costs what it brings and not what is stored.
     Returns the new index, the path of the change report (batch_id, date_value,
-    inserted_rows, updated_rows, row_count for each touched day) and the months in which
-    a rating was added or changed.
+    inserted_rows, updated_rows, row_count for each touched day) and the rows whose rating is
+    new or changed, with the measures before in ``_old``.
     """
+    key, at = REPLACEABLE["fact"], REPLACED_AT.name
     rows = stored(enforce_not_null(rows, NOT_NULL["review_fact"], "fact"), "fact-rows")
-    days = day_parts(rows)
-    measures = F.struct("average_rating", "review_count")
-    # The merge carries what a row held before and whether it came now, so the old days are read and joined once.
-    old = store.read_parts("fact", parts, days).withColumns({"_old": measures, "_came": F.lit(None).cast("boolean")})
+    held = store.read_parts("fact", parts, day_parts(rows), details=True)
+    measures, written = F.struct("average_rating", "review_count"), F.struct("average_rating", "review_count", "start_date")
+    # The stored rows that this batch sends again, each key's newest.
+    order = F.coalesce(at, F.timestamp_seconds(F.lit(0)))
+    again = (held.join(rows.select(key), key, "left_semi").groupBy(key)
+             .agg(F.max_by(F.struct(*[c for c in rows.columns if c != key]), order).alias("_row")).select(key, "_row.*"))
+    old = again.select(*rows.columns).withColumns({"_old": written, "_came": F.lit(None).cast("boolean")})
     came = rows.withColumns({"_old": F.lit(None).cast(old.schema["_old"].dataType), "_came": F.lit(True)})
-    merged = stored(M.merge_upsert(old, came, update_cols=("average_rating", "review_count", "start_date", "_came")), "fact-merged")
+    merged = M.merge_upsert(old, came, update_cols=("average_rating", "review_count", "start_date", "_came"))
+    merged = stored(merged.withColumn(at, F.when(F.col("_old").isNotNull(), F.current_timestamp())), "fact-merged")
 
-    count = lambda condition, name: F.count(F.when(F.col("_came") & condition, 1)).alias(name)
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    before = held.groupBy("date_value").agg(count(F.col(at).isNull(), "_held"))
     report = (merged.groupBy("date_value")
-              .agg(count(F.col("_old").isNull(), "inserted_rows"), count(F.col("_old").isNotNull(), "updated_rows"),
-                   F.count(F.lit(1)).alias("row_count"), count(~measures.eqNullSafe(F.col("_old")), "_altered")))
-    new, changes = together(lambda: write_fact_days(store, merged.select(*rows.columns), batch),
-                            lambda: stored(report.coalesce(1), "fact-changes"))
-    months = changes.filter("_altered > 0").select(F.date_format("date_value", "yyyy-MM")).distinct()
-    report = changes.select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", "inserted_rows", "updated_rows", "row_count")
-    return parts | new, store.write(report, "fact_changes", batch), {r[0] for r in months.collect()}
+              .agg(count(F.col("_old").isNull(), "inserted_rows"), count(F.col("_old").isNotNull(), "updated_rows"))
+              .join(before, "date_value", "left")
+              .select(F.lit(batch).cast("bigint").alias("batch_id"), "date_value", "inserted_rows", "updated_rows",
+                      (F.coalesce("_held", F.lit(0)) + F.col("inserted_rows")).alias("row_count")))
+    new, changes = together(
+        lambda: write_fact_days(store, merged.filter(~written.eqNullSafe(F.col("_old"))).select(*rows.columns, at), batch),
+        lambda: store.write(report.coalesce(1), "fact_changes", batch))
+    altered = merged.filter(~measures.eqNullSafe(F.struct("_old.average_rating", "_old.review_count")) | F.col("_old").isNull())
+    return add_folders(parts, new), changes, altered
+
+
+def add_folders(parts: Parts, written: Parts) -> Parts:
+    """The index after new folders came to parts that keep the ones they have."""
+    return parts | {part: parts.get(part, []) + folders for part, folders in written.items()}
 
 
 # ------------------------------------------------------------------ products
@@ -137,11 +163,12 @@ def relabelled(changes: DataFrame) -> DataFrame:
 
 
 def refresh_reports(store: TableStore, batch: int, state: dict[str, Parts], months: set[str],
-                    labels: DataFrame) -> tuple[dict[str, Parts], DataFrame]:
+                    labels: DataFrame, altered: DataFrame | None = None) -> tuple[dict[str, Parts], DataFrame]:
     """Bring both monthly reports in line with the fact and the dimension in ``state``.
 
-    ``months`` are those in which facts changed, ``labels`` the products that got
-    another label (``relabelled``). Returns the new state and one row (report, batch_id,
+    ``months`` are those whose facts are to be summed anew, ``labels`` the products that got
+    another label (``relabelled``), ``altered`` the facts that a load added or changed
+    (``merge_fact_days``). Returns the new state and one row (report, batch_id,
     year_month, report_rows, total_reviews) for each report and month written.
     """
     after, part = dict(state), lambda month: f"year_month={month}"
@@ -151,6 +178,9 @@ def refresh_reports(store: TableStore, batch: int, state: dict[str, Parts], mont
         days = [p for p in state["fact"] if part(p.removeprefix("date_value=")[:7]) in changed]
         facts = store.read_parts("fact", state["fact"], days)
         sums |= store.write_parts(R.product_months(facts).repartition("year_month"), "product_months", batch, ["year_month"])
+    if altered is not None:
+        differences = store.write_parts(R.product_month_changes(altered).repartition("year_month"), "product_months", batch, ["year_month"])
+        sums, changed = add_folders(sums, differences), changed | set(differences)
     after["product_months"] = sums
     touched = {label: set(changed) for label in REPORTS.values()}
     hit = (store.read_parts("product_months", sums).join(labels, "asin").groupBy("year_month")

@@ -17,6 +17,9 @@ A load writes only the parts that it changes. The index of parts names the folde
 all others where they are, and a table is read in one scan however many loads
 wrote it. The index has an entry for each part, so the driver holds it as a dict:
 days and months are bounded by the calendar, groups by their number.
+
+A load adds its fact rows to the days that they fall on and leaves the files there as they are.
+Readers see each key's newest row.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from ..schemas import STORED
+from ..schemas import REPLACEABLE, REPLACED_AT, STORED
 
 #: Folders of each part of a table, below the table's own folder.
 Parts = dict[str, list[str]]
@@ -106,14 +110,26 @@ class TableStore:
         return [f"{self.root}/tables/{table}/{folder}" for folders in parts.values() for folder in folders]
 
     def read_parts(self, table: str, parts: Parts, only: Iterable[str] | None = None, details: bool = False) -> DataFrame:
-        """Parts of a table in one scan; ``details`` adds ``_metadata`` with each row's file."""
+        """Parts of a table in one scan.
+
+        ``details`` adds ``_metadata`` with each row's file, and keeps replaced rows
+        and the column that tells when a row replaced another.
+        """
         schema, wanted = STORED[table], parts if only is None else {p: parts[p] for p in only if p in parts}
+        stored = T.StructType([*schema.fields, *([REPLACED_AT] if table in REPLACEABLE else [])])
         if not wanted:
-            empty = self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], stored if details else schema)
             return empty.withColumn("_metadata", F.struct(F.lit("").alias("file_path"), F.lit(0).alias("file_size"))) if details else empty
-        rows = (self.spark.read.schema(schema).option("basePath", f"{self.root}/tables/{table}")
-                .parquet(*self.folders(table, wanted)))
-        return rows.select(*schema.names, *(["_metadata"] if details else []))
+        scan = lambda parts: (self.spark.read.schema(stored).option("basePath", f"{self.root}/tables/{table}")
+                              .parquet(*self.folders(table, parts)))
+        rows = scan(wanted)
+        if details:
+            return rows.select(*stored.names, "_metadata")
+        # A part's first folder has nothing to replace.
+        later = {part: folders[1:] for part, folders in wanted.items() if len(folders) > 1}
+        if table in REPLACEABLE and later:
+            rows = newest_rows(rows, scan(later), REPLACEABLE[table])
+        return rows.select(*schema.names)
 
     def commits(self) -> DataFrame:
         """The log of commits, from the last one that erased earlier states on."""
@@ -164,18 +180,28 @@ class TableStore:
         return df.select(*columns) if columns else df
 
 
+def newest_rows(rows: DataFrame, later: DataFrame, key: str) -> DataFrame:
+    """Leave out rows that one of the ``later`` rows replaced. Few keys are ever replaced, so the joined side is small."""
+    at = REPLACED_AT.name
+    last = later.filter(F.col(at).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(at).alias("_last"))
+    return rows.join(last, F.col(key) == F.col("_key"), "left").filter(F.col("_last").isNull() | (F.col(at) == F.col("_last")))
+
+
+def writers(spark: SparkSession) -> int:
+    """Tasks that write day folders: the cluster's shuffle setting, at least one per core. A fixed
+    number, since adaptive execution would fold many small day folders into one task."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def by_day(df: DataFrame, day: str, cluster_by: str | None = None) -> DataFrame:
     """Deal rows out for a write partitioned by day, sorted within each file.
 
     Range partitioning on (day, cluster column) sends each day's rows to tasks in
     order, so a busy day is split across several tasks and files instead of
-    landing on one. The number of writers is the cluster's shuffle setting, at
-    least one per core: a fixed number, since adaptive execution would fold
-    many small day folders into one task.
+    landing on one.
     """
-    keys, spark = [day, *([cluster_by] if cluster_by else [])], df.sparkSession
-    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartitionByRange(writers, *keys).sortWithinPartitions(*keys)
+    keys = [day, *([cluster_by] if cluster_by else [])]
+    return df.repartitionByRange(writers(df.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,

@@ -151,3 +151,24 @@ def test_old_days_are_joined_once_in_a_merge(spark, exports, monkeypatch):
     held = Counter(r.date_value for r in read(store, "fact", parts).collect())
     changes = spark.read.parquet(path).collect()
     assert changes and all(r.row_count == held[r.date_value] and r.inserted_rows + r.updated_rows <= r.row_count for r in changes)
+
+
+def test_a_merge_writes_only_new_and_changed_rows(spark):
+    """The stored rows of a touched day stay in their files; readers see each key's newest row."""
+    def rows(loaded, *ratings):
+        made = [(key, "A1", "B1", "20150105", 5, rating) for key, rating in ratings]
+        return spark.createDataFrame(made, "reviewer_rating_pk string, reviewerID string, asin string, date_id string, unixReviewTime long, "
+                                           "average_rating double").selectExpr(
+            "*", "DATE'2015-01-05' AS date_value", "1L AS review_count", f"DATE'{loaded}' AS start_date",
+            f"TIMESTAMP'{loaded} 02:00:00' AS load_timestamp").select(*star.FACT_COLUMNS)
+
+    store, parts, written = TableStore(spark, new_root()), {}, []
+    for batch, came in ((1, rows("2016-01-04", ("a", 1.0), ("b", 2.0), ("c", 3.0))), (2, rows("2016-02-01", ("b", 4.0), ("d", 5.0))),
+                        (3, rows("2016-03-01", ("b", 3.0))), (3, rows("2016-03-01", ("b", 3.0)))):
+        before = _files(store.root)
+        parts, path, altered = U.merge_fact_days(store, came, batch, parts)
+        new = [f for f in _files(store.root) - before if "/tables/fact/" in f]
+        written.append((spark.read.parquet(*new).count() if new else 0, spark.read.parquet(path).first().row_count, altered.count()))
+    assert written == [(3, 3, 3), (2, 4, 2), (1, 4, 1), (0, 4, 0)]
+    got = {r.reviewer_rating_pk: (r.average_rating, r.start_date.month, r.load_timestamp.month) for r in store.read_parts("fact", parts).collect()}
+    assert got == {"a": (1.0, 1, 1), "b": (3.0, 3, 1), "c": (3.0, 1, 1), "d": (5.0, 2, 2)}
