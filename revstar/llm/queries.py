@@ -20,12 +20,12 @@ from .near_duplicates import near_duplicate_groups
 from .pseudonyms import pseudonymise
 from .quality_classifier import score_quality, train_quality_model
 from .quality_rules import apply_quality_rules
-from .samples import fold, labelled_sample
+from .samples import fold, labelled_sample, labelled_texts
 from .secret_scan import scan_secrets
 from .toxicity import score_toxicity, train_toxicity_model
 from .url_filter import judge_urls
 
-#: Labelled texts of either label that a classifier learns from, at most.
+#: Labelled texts of either label that the quality classifier learns from, at most.
 TRAINING_ROWS = 2000
 #: Documents labelled good that stand for the trusted corpus, at most.
 TRUSTED_ROWS = 10_000
@@ -99,7 +99,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; labels of the held-out fifth are never read."""
     docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = train_toxicity_model(labelled_sample(docs, labels.filter(~held_out), "toxic", TRAINING_ROWS))
+    model = train_toxicity_model(labelled_texts(docs, labels.filter(~held_out), "toxic"))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

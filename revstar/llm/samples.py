@@ -1,4 +1,4 @@
-"""Bounded, repeatable training samples of labelled documents."""
+"""Labelled documents to learn from: all of them, or a bounded, repeatable sample."""
 
 from __future__ import annotations
 
@@ -12,6 +12,16 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """All texts with a label (0 or 1) as (doc_id, text, label, lang).
+
+    ``labels`` holds the rows that may be learnt from. The join sorts and merges at any
+    size, since labels grow with the documents; it also deals the texts out by id.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
+    return docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull()).join(known.hint("merge"), "doc_id")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pd.DataFrame:
     """At most ``rows`` labelled texts of each label value (0 and 1), as (text, label, lang).
 
